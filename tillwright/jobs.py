@@ -7,10 +7,17 @@ exported tables, run the load and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from tillwright.plans import feed, mart, reports, star
-from tillwright.session import session_time_zone
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwright import schemas
+from tillwright.operators.history import scd2_apply
+from tillwright.plans import checks, feed, loads, mart, normalize, reports, star
+from tillwright.plans.warehouse import Warehouse
+from tillwright.session import new_run_folder, session_time_zone
+from tillwright.sources.csv_stage import bulk_load_csv, write_headerless_csv
 from tillwright.sources.tables import TableFolder
 
 
@@ -169,3 +176,206 @@ def branch_city_conflicts(spark, folder):
 def price_collision_report(spark, folder):
     t = TableFolder(spark, folder)
     return feed.price_collision_report(t.products, t.invoice_feed)
+
+
+# -- stored-table checks and load audit ------------------------------------------
+def orphan_references(spark, folder):
+    t = TableFolder(spark, folder)
+    return checks.orphan_references(t.invoices, t.products, t.branches, t.shoppers, t.product_lines)
+
+
+def holiday_coverage_check(spark, folder):
+    t = TableFolder(spark, folder)
+    return checks.holiday_coverage_check(t.invoices, t.holiday_dates)
+
+
+def load_status_summary(spark, folder):
+    return checks.load_status_summary(TableFolder(spark, folder).load_log)
+
+
+def load_watermark(spark, folder):
+    t = TableFolder(spark, folder)
+    return checks.load_watermark(t.load_log, t.invoices)
+
+
+def load_gap_report(spark, folder):
+    t = TableFolder(spark, folder)
+    return checks.load_gap_report(t.load_log, t.invoices)
+
+
+# -- normalised layer loads ----------------------------------------------------------
+def feed_ingest(spark, folder):
+    """Type and check every feed line; valid lines and quarantined lines are written apart."""
+    wh = Warehouse.fresh(spark, "feed-ingest")
+    typed = feed.type_feed(TableFolder(spark, folder).invoice_feed).checkpoint(eager=True)
+    wh.append("stage.invoice_lines", typed.where(F.col("problem").isNull()))
+    wh.append("meta.feed_rejects", typed.where(F.col("problem").isNotNull())
+              .withColumn("reason", F.col("problem")).withColumn("rejected_on", F.current_date()))
+    valid = wh.read("stage.invoice_lines")
+    rejected = schemas.conform(wh.read("meta.feed_rejects"), schemas.TYPED_FEED)
+    return valid.unionByName(rejected)
+
+
+def nds_entities_load(spark, folder):
+    wh = Warehouse.from_export(spark, folder, "entities")
+    return loads.load_entities(wh, TableFolder(spark, folder).invoice_feed)
+
+
+def nds_branch(spark, folder):
+    wh = Warehouse.from_export(spark, folder, "nds-branch")
+    wh.append("nds.branch", normalize.new_branches(TableFolder(spark, folder).invoice_feed, wh.read("nds.branch")))
+    return wh.read("nds.branch")
+
+
+def nds_product_line(spark, folder):
+    wh = Warehouse.from_export(spark, folder, "nds-line")
+    raw = TableFolder(spark, folder).invoice_feed
+    wh.append("nds.product_line", normalize.new_product_lines(raw, wh.read("nds.product_line")))
+    return wh.read("nds.product_line")
+
+
+def nds_product(spark, folder):
+    wh = Warehouse.from_export(spark, folder, "nds-product")
+    raw = TableFolder(spark, folder).invoice_feed
+    wh.append("nds.product_line", normalize.new_product_lines(raw, wh.read("nds.product_line")))
+    wh.append("nds.product", normalize.new_products(raw, wh.read("nds.product"), wh.read("nds.product_line")))
+    return (wh.read("nds.product").join(wh.read("nds.product_line"), "product_line_id", "left")
+            .select("product_id", "product_line_id", "product_line_name", "unit_price",
+                    "gross_margin_percentage", "effective_from", "effective_to"))
+
+
+def nds_customer(spark, folder):
+    """A fresh register of generated customers, written once."""
+    wh = Warehouse.fresh(spark, "nds-customer")
+    wh.append("nds.customer", normalize.generate_customers(spark, TableFolder(spark, folder).invoice_feed))
+    return wh.read("nds.customer")
+
+
+def nds_invoice_load(spark, folder):
+    wh = Warehouse.from_export(spark, folder, "invoice-load")
+    return loads.load_invoices(wh, TableFolder(spark, folder).invoice_feed)
+
+
+def invoice_upsert(spark, folder):
+    wh = Warehouse.from_export(spark, folder, "invoice-upsert")
+    loads.upsert_invoices(wh, TableFolder(spark, folder).invoice_feed)
+    return wh.read("nds.invoice")
+
+
+def product_match_natural_key(spark, folder):
+    t = TableFolder(spark, folder)
+    return normalize.product_match_natural_key(t.invoice_feed, t.products, t.product_lines)
+
+
+def invoice_csv_roundtrip(spark, folder):
+    """Stage invoices as a headerless CSV folder and bulk-load them back by position."""
+    path = new_run_folder(spark, "invoice-csv")
+    write_headerless_csv(TableFolder(spark, folder).invoices, path)
+    return bulk_load_csv(spark, path, schemas.INVOICE)
+
+
+# -- dimensions, fact and mart loads -----------------------------------------------------
+def _loaded_warehouse(spark, folder, kind) -> Warehouse:
+    wh = Warehouse.from_export(spark, folder, kind)
+    loads.dim_load(wh)
+    loads.write_calendar(wh)
+    return wh
+
+
+def dim_load(spark, folder):
+    return loads.dim_load(Warehouse.from_export(spark, folder, "dim-load"))
+
+
+def dim_date(spark, folder):
+    wh = Warehouse.from_export(spark, folder, "dim-date")
+    loads.write_calendar(wh)
+    return wh.read("dds_dim.date")
+
+
+def fact_full(spark, folder):
+    wh = _loaded_warehouse(spark, folder, "fact-full")
+    loads.fact_load(wh, "1")
+    return wh.read("dds_fact.invoice")
+
+
+def fact_incremental(spark, folder):
+    wh = _loaded_warehouse(spark, folder, "fact-incremental")
+    loads.fact_load(wh)
+    return wh.read("dds_fact.invoice")
+
+
+def latest_month_window(invoices: DataFrame) -> tuple[dt.date, dt.date]:
+    hi = invoices.agg(F.max("date")).first()[0]
+    return dt.date(hi.year, hi.month, 1), hi
+
+
+def fact_range(spark, folder):
+    """Range load of the latest invoice month."""
+    wh = _loaded_warehouse(spark, folder, "fact-range")
+    lo, hi = latest_month_window(wh.read("nds.invoice"))
+    loads.fact_load(wh, "0", lo, hi)
+    return wh.read("dds_fact.invoice")
+
+
+def mart_sales(spark, folder):
+    """Mart over the whole calendar after a full fact load."""
+    wh = _loaded_warehouse(spark, folder, "mart")
+    loads.fact_load(wh, "1")
+    loads.refresh_mart(wh, loads.CALENDAR_START, loads.CALENDAR_END)
+    return wh.read("data_mart.sales")
+
+
+def fact_load(spark, folder):
+    """The default call: an incremental load after the recorded history."""
+    wh = _loaded_warehouse(spark, folder, "fact-load")
+    return loads.fact_load(wh).to_df(spark)
+
+
+def fact_load_restart(spark, folder):
+    """An incremental load stopped after its fact write, then rerun; the mart of its window."""
+    wh = _loaded_warehouse(spark, folder, "fact-restart")
+    run = loads.rerun_after_stop(wh, "fact")
+    if run.window_start is None or run.window_end is None or run.window_start > run.window_end:
+        return wh.read("data_mart.sales").limit(0)
+    return wh.read_window("data_mart.sales", run.window_start, run.window_end)
+
+
+def mart_backfill_by_month(spark, folder):
+    wh = _loaded_warehouse(spark, folder, "backfill")
+    loads.backfill_by_month(wh)
+    return wh.read("data_mart.sales")
+
+
+def warehouse_run(spark, folder):
+    wh = Warehouse.from_export(spark, folder, "run")
+    return loads.warehouse_run(wh, TableFolder(spark, folder).invoice_feed)
+
+
+# -- customer history ------------------------------------------------------------
+def customer_history(shoppers: DataFrame, changes: DataFrame) -> DataFrame:
+    return scd2_apply(shoppers, changes, "customer_id", ["customer_type", "gender"])
+
+
+def scd2_customer(spark, folder):
+    t = TableFolder(spark, folder)
+    wh = Warehouse.fresh(spark, "history")
+    wh.overwrite("nds.customer_history", customer_history(t.shoppers, t.shopper_changes))
+    return wh.read("nds.customer_history")
+
+
+def change_feed_check(spark, folder):
+    t = TableFolder(spark, folder)
+    wh = Warehouse.fresh(spark, "change-check")
+    wh.append("meta.change_rejects", checks.change_feed_check(t.shopper_changes, t.shoppers))
+    return wh.read("meta.change_rejects")
+
+
+def sales_by_customer_type_as_of(spark, folder):
+    t = TableFolder(spark, folder)
+    hist = customer_history(t.shoppers, t.shopper_changes).select(
+        F.col("customer_id").alias("_cid"), F.col("customer_type").alias("_type"), "effective_from", "effective_to")
+    s = reports.sales(t.invoices, t.products)
+    j = s.join(hist, (s["customer_id"] == hist["_cid"])
+               & s["date"].between(hist["effective_from"], hist["effective_to"]), "left")
+    return (j.groupBy(F.year("date").cast("int").alias("year"), F.col("_type").alias("customer_type"))
+            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total").alias("revenue")))

@@ -44,6 +44,7 @@ TABLES: dict[str, TableSpec] = {
     "nds.invoice": TableSpec(schemas.INVOICE, "invoice_id", "date"),
     "nds.customer_history": TableSpec(schemas.CUSTOMER_HISTORY, "version_id"),
     "nds.holiday": TableSpec(schemas.HOLIDAY, "holiday_date"),
+    "stage.invoice_lines": TableSpec(schemas.TYPED_FEED, None, "date"),
     "dds_dim.customer": TableSpec(schemas.DIM_CUSTOMER, "customer_id"),
     "dds_dim.branch": TableSpec(schemas.DIM_BRANCH, "branch_id"),
     "dds_dim.product": TableSpec(schemas.DIM_PRODUCT, "product_id"),
