@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import schemas
-from tillwright.operators.history import scd2_apply
-from tillwright.plans import checks, feed, loads, mart, normalize, reports, star
+from tillwright.plans import checks, feed, history, loads, mart, normalize, reports, star
 from tillwright.plans.warehouse import Warehouse
 from tillwright.session import new_run_folder, session_time_zone
 from tillwright.sources.csv_stage import bulk_load_csv, write_headerless_csv
@@ -352,14 +351,10 @@ def warehouse_run(spark, folder):
 
 
 # -- customer history ------------------------------------------------------------
-def customer_history(shoppers: DataFrame, changes: DataFrame) -> DataFrame:
-    return scd2_apply(shoppers, changes, "customer_id", ["customer_type", "gender"])
-
-
 def scd2_customer(spark, folder):
     t = TableFolder(spark, folder)
     wh = Warehouse.fresh(spark, "history")
-    wh.overwrite("nds.customer_history", customer_history(t.shoppers, t.shopper_changes))
+    wh.overwrite("nds.customer_history", history.customer_history(t.shoppers, t.shopper_changes))
     return wh.read("nds.customer_history")
 
 
@@ -372,10 +367,4 @@ def change_feed_check(spark, folder):
 
 def sales_by_customer_type_as_of(spark, folder):
     t = TableFolder(spark, folder)
-    hist = customer_history(t.shoppers, t.shopper_changes).select(
-        F.col("customer_id").alias("_cid"), F.col("customer_type").alias("_type"), "effective_from", "effective_to")
-    s = reports.sales(t.invoices, t.products)
-    j = s.join(hist, (s["customer_id"] == hist["_cid"])
-               & s["date"].between(hist["effective_from"], hist["effective_to"]), "left")
-    return (j.groupBy(F.year("date").cast("int").alias("year"), F.col("_type").alias("customer_type"))
-            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total").alias("revenue")))
+    return history.sales_by_customer_type_as_of(t.invoices, t.products, t.shoppers, t.shopper_changes)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.plans import normalize, star
-from tillwright.plans.mart import mart_rows
+from tillwright.plans.mart import MART_SALES_SQL, mart_rows
+from tillwright.plans.star import FACT_FULL_SQL
 from tillwright.plans.warehouse import Warehouse
 from tillwright.settings import CALENDAR_END, CALENDAR_START, DEFAULT_CUSTOMERS, STATUS_OK
 
@@ -253,3 +254,45 @@ def warehouse_run(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -
     return spark.createDataFrame(steps, "step string, rows bigint, status string")
 
 
+
+
+# ----------------------------------------------------------------------------
+# DuckDB twins of loads run on a fresh warehouse holding the exported tables.
+
+FACT_INCREMENTAL_SQL = f"""
+WITH hw AS (SELECT CAST(max(end_date_nds) + INTERVAL 1 DAY AS DATE) AS s FROM load_log WHERE status = 'ok'),
+b AS (SELECT min(date) AS lo, max(date) AS hi FROM invoices)
+SELECT f.* FROM ({FACT_FULL_SQL}) f, hw, b
+WHERE f.date_id BETWEEN CAST(strftime(coalesce(hw.s, b.lo), '%Y%m%d') AS INTEGER)
+                    AND CAST(strftime(b.hi, '%Y%m%d') AS INTEGER)
+"""
+
+FACT_RANGE_SQL = f"""
+WITH b AS (SELECT max(date) AS hi FROM invoices)
+SELECT f.* FROM ({FACT_FULL_SQL}) f, b
+WHERE f.date_id BETWEEN CAST(strftime(date_trunc('month', b.hi), '%Y%m%d') AS INTEGER)
+                    AND CAST(strftime(b.hi, '%Y%m%d') AS INTEGER)
+"""
+
+FACT_LOAD_SQL = """
+WITH hw AS (SELECT CAST(max(end_date_nds) + INTERVAL 1 DAY AS DATE) AS s FROM load_log WHERE status = 'ok'),
+b AS (SELECT min(date) AS lo, max(date) AS hi FROM invoices),
+w AS (SELECT coalesce(hw.s, b.lo) AS window_start, b.hi AS window_end FROM hw, b)
+SELECT 'incremental' AS mode, window_start, window_end, 'ok' AS status,
+  (SELECT count(*) FROM invoices WHERE date BETWEEN w.window_start AND w.window_end) AS fact_rows
+FROM w
+"""
+
+DIM_LOAD_SQL = """
+SELECT 'customer' AS dimension, count(*) AS rows_built, 0 AS violations, true AS written FROM shoppers
+UNION ALL SELECT 'branch', count(*), 0, true FROM branches
+UNION ALL SELECT 'product', count(*), 0, true FROM products
+"""
+
+FACT_LOAD_RESTART_SQL = f"""
+WITH hw AS (SELECT CAST(max(end_date_nds) + INTERVAL 1 DAY AS DATE) AS s FROM load_log WHERE status = 'ok'),
+b AS (SELECT min(date) AS lo, max(date) AS hi FROM invoices)
+SELECT m.* FROM ({MART_SALES_SQL}) m, hw, b WHERE m.date BETWEEN coalesce(hw.s, b.lo) AND b.hi
+"""
+
+MART_BACKFILL_BY_MONTH_SQL = MART_SALES_SQL
