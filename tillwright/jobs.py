@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import schemas
-from tillwright.plans import checks, feed, history, loads, mart, normalize, reports, star
+from tillwright.plans import approx, checks, feed, history, loads, mart, normalize, reports, star
 from tillwright.plans.warehouse import Warehouse
 from tillwright.session import new_run_folder, session_time_zone
 from tillwright.sources.csv_stage import bulk_load_csv, write_headerless_csv
@@ -368,3 +368,22 @@ def change_feed_check(spark, folder):
 def sales_by_customer_type_as_of(spark, folder):
     t = TableFolder(spark, folder)
     return history.sales_by_customer_type_as_of(t.invoices, t.products, t.shoppers, t.shopper_changes)
+
+
+# -- approximate analytics ----------------------------------------------------------
+def approx_active_customers_by_month(spark, folder):
+    return approx.approx_active_customers_by_month(TableFolder(spark, folder).invoices)
+
+
+def approx_total_quantiles_by_line(spark, folder):
+    t = TableFolder(spark, folder)
+    return approx.approx_total_quantiles_by_line(t.invoices, t.products, t.product_lines)
+
+
+def approx_top_products(spark, folder):
+    return approx.approx_top_products(TableFolder(spark, folder).invoices)
+
+
+def approx_revenue_by_city_month(spark, folder):
+    t = TableFolder(spark, folder)
+    return approx.approx_revenue_by_city_month(t.invoices, t.products, t.branches)

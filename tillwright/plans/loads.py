@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.calendar import month_key
 from tillwright.plans import normalize, star
 from tillwright.plans.mart import MART_SALES_SQL, mart_rows
 from tillwright.plans.star import FACT_FULL_SQL
@@ -36,15 +37,25 @@ def load_entities(wh: Warehouse, raw: DataFrame, customers: int = DEFAULT_CUSTOM
     customers only while the register is empty.  Returns rows added per table."""
     spark = wh.spark
     before = {n: wh.read(n).count() for n in ("nds.branch", "nds.product_line", "nds.product", "nds.customer")}
-    branches = normalize.new_branches(raw, wh.read("nds.branch"))
-    wh.append("nds.branch", branches)
-    lines = normalize.new_product_lines(raw, wh.read("nds.product_line"))
-    wh.append("nds.product_line", lines)
-    products = normalize.new_products(raw, wh.read("nds.product"), wh.read("nds.product_line"))
-    wh.append("nds.product", products)
+    added = {}
+    branches = normalize.new_branches(raw, wh.read("nds.branch")).checkpoint(eager=True)
+    added["nds.branch"] = branches.count()
+    if added["nds.branch"]:
+        wh.append("nds.branch", branches)
+    lines = normalize.new_product_lines(raw, wh.read("nds.product_line")).checkpoint(eager=True)
+    added["nds.product_line"] = lines.count()
+    if added["nds.product_line"]:
+        wh.append("nds.product_line", lines)
+    products = normalize.new_products(raw, wh.read("nds.product"), wh.read("nds.product_line")).checkpoint(eager=True)
+    added["nds.product"] = products.count()
+    if added["nds.product"]:
+        wh.append("nds.product", products)
+    added["nds.customer"] = 0
     if before["nds.customer"] == 0:
-        wh.append("nds.customer", normalize.generate_customers(spark, raw, customers))
-    after = {n: wh.read(n).count() for n in before}
+        generated = normalize.generate_customers(spark, raw, customers).checkpoint(eager=True)
+        added["nds.customer"] = generated.count()
+        wh.append("nds.customer", generated)
+    after = {n: before[n] + added[n] for n in before}
     names = {"nds.branch": "branches", "nds.product_line": "product_lines", "nds.product": "products",
              "nds.customer": "shoppers"}
     rows = [(names[n], after[n] - before[n], after[n]) for n in before]
@@ -142,10 +153,13 @@ def _message(e: BaseException) -> str:
     return text[0] if text else type(e).__name__
 
 
-def refresh_mart(wh: Warehouse, lo: dt.date, hi: dt.date) -> None:
-    """Upsert mart rows for fact invoices dated in [lo, hi]."""
-    rows = mart_rows(wh.read_window("dds_fact.invoice", lo, hi), wh.read("dds_dim.branch"),
-                     wh.read("dds_dim.customer"), wh.read("dds_dim.product"), wh.read("dds_dim.date"), lo, hi)
+def refresh_mart(wh: Warehouse, lo: dt.date, hi: dt.date, months: list[int] | None = None) -> None:
+    """Upsert mart rows for fact invoices dated in [lo, hi] (and in `months`, yyyyMM, when given)."""
+    fact = wh.read_window("dds_fact.invoice", lo, hi)
+    if months is not None:
+        fact = fact.where((F.col("date_id") / 100).cast("int").isin(months))
+    rows = mart_rows(fact, wh.read("dds_dim.branch"), wh.read("dds_dim.customer"), wh.read("dds_dim.product"),
+                     wh.read("dds_dim.date"), lo, hi)
     wh.upsert("data_mart.sales", rows)
 
 
@@ -226,11 +240,38 @@ def month_windows(lo: dt.date, hi: dt.date) -> list[tuple[dt.date, dt.date]]:
 
 
 def backfill_by_month(wh: Warehouse, today: dt.date | None = None) -> list[LoadRun]:
-    """One range load per calendar month from the earliest to the latest invoice date."""
-    b = wh.read("nds.invoice").agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    """One range load per calendar month from the earliest to the latest invoice date.
+
+    The monthly windows are disjoint, so they run together: one grouped check
+    decides which months may load, their fact rows are upserted and their mart
+    rows refreshed in one pass each, and every month gets its own audit row
+    (and error-log row when it fails), exactly as separate range loads would.
+    """
+    invoices = wh.read("nds.invoice")
+    b = invoices.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     if b["lo"] is None:
         return []
-    return [fact_load(wh, "0", lo, hi, today) for lo, hi in month_windows(b["lo"], b["hi"])]
+    windows = month_windows(b["lo"], b["hi"])
+    lo, hi = windows[0][0], windows[-1][1]
+    rows = wh.read_window("nds.invoice", lo, hi).withColumn("_month", month_key(F.col("date")))
+    checks = star.fact_violations(rows, wh.read("dds_dim.branch"), wh.read("dds_dim.customer"),
+                                  wh.read("dds_dim.product"), by=["_month"]).collect()
+    problems = {r["_month"]: star.describe_violations(r) for r in checks}
+    counts = {r["_month"]: r["n"] for r in rows.groupBy("_month").agg(F.count(F.lit(1)).alias("n")).collect()}
+    good = [w[0].year * 100 + w[0].month for w in windows if not problems.get(w[0].year * 100 + w[0].month)]
+    fact = star.fact_rows(rows.where(F.col("_month").isin(good)).drop("_month"), wh.read("nds.product"))
+    wh.upsert("dds_fact.invoice", fact)
+    refresh_mart(wh, lo, hi, good)
+    runs = []
+    for start, end in windows:
+        m = start.year * 100 + start.month
+        status = problems.get(m) or STATUS_OK
+        runs.append(LoadRun("range", start, end, status, counts.get(m, 0) if status == STATUS_OK else 0))
+    wh.audit_many([(r.window_start, r.window_end, r.status) for r in runs], today)
+    for r in runs:
+        if r.status != STATUS_OK:
+            wh.log_error("fact_load", r.status, today)
+    return runs
 
 
 def warehouse_run(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -> DataFrame:

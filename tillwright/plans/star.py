@@ -67,14 +67,15 @@ def fact_rows(invoices: DataFrame, products: DataFrame) -> DataFrame:
 
 def fact_violations(invoices: DataFrame, branches: DataFrame, customers: DataFrame,
                     products: DataFrame, start: dt.date = CALENDAR_START,
-                    end: dt.date = CALENDAR_END) -> DataFrame:
-    """Rows (check, violations) for the fact's foreign keys; one aggregate job."""
-    inv = invoices.select("invoice_id", "date", "branch_id", "customer_id", "product_id")
+                    end: dt.date = CALENDAR_END, by: list[str] | None = None) -> DataFrame:
+    """Violation counts per check (date, branch, customer, product), overall or per `by` group."""
+    inv = invoices.select(*(by or []), "invoice_id", "date", "branch_id", "customer_id", "product_id")
     tagged = (inv
               .join(branches.select("branch_id").distinct().withColumn("_b", F.lit(1)), "branch_id", "left")
               .join(customers.select("customer_id").distinct().withColumn("_c", F.lit(1)), "customer_id", "left")
               .join(products.select("product_id").distinct().withColumn("_p", F.lit(1)), "product_id", "left"))
-    return tagged.agg(
+    grouped = tagged.groupBy(*by) if by else tagged
+    return grouped.agg(
         F.count(F.when(F.col("date").isNotNull() & ~F.col("date").between(F.lit(start), F.lit(end)), 1)).alias("date"),
         F.count(F.when(F.col("branch_id").isNotNull() & F.col("_b").isNull(), 1)).alias("branch"),
         F.count(F.when(F.col("customer_id").isNotNull() & F.col("_c").isNull(), 1)).alias("customer"),

@@ -77,23 +77,41 @@ def _month_of(spec: TableSpec) -> Column:
 
 
 class Warehouse:
-    """Tables of one warehouse root; reads are lazy, writes are whole jobs."""
+    """Tables of one warehouse root; reads are lazy, writes are whole jobs.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A warehouse may be attached to a folder of exported tables: until one of
+    those tables is first written here, reads go straight to the export, and
+    the first append or upsert copies it in.  A load that only reads the
+    normalised layer never copies it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, export: TableFolder | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.export = export
+        self._attached = {v: k for k, v in BOOTSTRAP.items()} if export else {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, kind: str = "warehouse") -> "Warehouse":
-        wh = cls(spark, new_run_folder(spark, kind))
-        wh.init()
-        return wh
+        return cls(spark, new_run_folder(spark, kind))
 
     @classmethod
     def from_export(cls, spark: SparkSession, folder: str, kind: str = "warehouse") -> "Warehouse":
-        wh = cls.fresh(spark, kind)
-        wh.import_tables(TableFolder(spark, folder))
-        return wh
+        return cls(spark, new_run_folder(spark, kind), TableFolder(spark, folder))
+
+    def exists(self, name: str) -> bool:
+        return path_exists(self.spark, self.path(name))
+
+    def _from_export(self, name: str) -> DataFrame | None:
+        if name in self._attached and not self.exists(name):
+            return schemas.conform(self.export.read(self._attached[name]), TABLES[name].schema)
+        return None
+
+    def _copy_in(self, name: str) -> None:
+        exported = self._from_export(name)
+        if exported is not None:
+            self.overwrite(name, exported)
+        self._attached.pop(name, None)
 
     def path(self, name: str) -> str:
         layer, table = name.split(".")
@@ -106,9 +124,9 @@ class Warehouse:
 
     # -- layout -----------------------------------------------------------
     def init(self) -> None:
-        """Create every missing table empty; existing tables are left alone."""
+        """Create every missing table empty; existing and attached tables are left alone."""
         for name, spec in TABLES.items():
-            if not path_exists(self.spark, self.path(name)):
+            if name not in self._attached and not path_exists(self.spark, self.path(name)):
                 empty = self.spark.createDataFrame([], self._full_schema(spec))
                 w = empty.write.mode("overwrite")
                 if spec.date_col:
@@ -116,25 +134,39 @@ class Warehouse:
                 w.parquet(self.path(name))
 
     def import_tables(self, folder: TableFolder) -> None:
-        """Load exported tables of an existing warehouse into their layers."""
+        """Copy exported tables of an existing warehouse into their layers."""
         for export, name in BOOTSTRAP.items():
             self.overwrite(name, folder.read(export))
+            self._attached.pop(name, None)
 
     # -- reads ------------------------------------------------------------
+    def _scan(self, name: str) -> DataFrame | None:
+        spec = TABLES[name]
+        if not self.exists(name):
+            return None
+        return self.spark.read.schema(self._full_schema(spec)).parquet(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         spec = TABLES[name]
-        df = self.spark.read.schema(self._full_schema(spec)).parquet(self.path(name))
+        exported = self._from_export(name)
+        if exported is not None:
+            return exported
+        df = self._scan(name)
+        if df is None:
+            return self.spark.createDataFrame([], spec.schema)
         return df.select(*spec.schema.fieldNames())
 
     def read_window(self, name: str, lo: dt.date, hi: dt.date) -> DataFrame:
         """Rows whose date lies in [lo, hi]; month partitions outside are never listed."""
         spec = TABLES[name]
-        df = self.spark.read.schema(self._full_schema(spec)).parquet(self.path(name))
-        lo_m, hi_m = lo.year * 100 + lo.month, hi.year * 100 + hi.month
         if spec.date_col == "date_id":
             cond = F.col("date_id").between(int(lo.strftime("%Y%m%d")), int(hi.strftime("%Y%m%d")))
         else:
             cond = F.col(spec.date_col).between(F.lit(lo), F.lit(hi))
+        df = self._scan(name)
+        if df is None:
+            return self.read(name).where(cond)
+        lo_m, hi_m = lo.year * 100 + lo.month, hi.year * 100 + hi.month
         return (df.where(F.col("month_key").between(lo_m, hi_m) & cond)
                 .select(*spec.schema.fieldNames()))
 
@@ -151,12 +183,15 @@ class Warehouse:
         spec = TABLES[name]
         df = self._prepare(name, df)
         if spec.date_col:
-            (df.repartitionByRange("month_key", spec.key).write.mode("overwrite")
+            order = [c for c in ("month_key", spec.key) if c]
+            (df.repartitionByRange(*order).write.mode("overwrite")
              .partitionBy("month_key").parquet(self.path(name)))
         else:
             df.write.mode("overwrite").parquet(self.path(name))
+        self._attached.pop(name, None)
 
     def append(self, name: str, df: DataFrame) -> None:
+        self._copy_in(name)
         spec = TABLES[name]
         w = self._prepare(name, df).write.mode("append")
         if spec.date_col:
@@ -165,7 +200,11 @@ class Warehouse:
 
     def upsert(self, name: str, df: DataFrame) -> None:
         """Replace stored rows with the same key in every column, add the rest."""
+        self._copy_in(name)
         spec = TABLES[name]
+        if not self.exists(name):
+            self.overwrite(name, df)
+            return
         upsert_partitioned(self.spark, self.path(name), spec.schema, self._prepare(name, df),
                            spec.key, "month_key", f"{self.root}/_staging/{name}")
 
@@ -175,8 +214,11 @@ class Warehouse:
 
     def audit(self, start: dt.date | None, end: dt.date | None, status: str,
               today: dt.date | None = None) -> None:
-        row = [(today or dt.date.today(), start, end, status)]
-        self.append("meta.meta_dds_loads", self.spark.createDataFrame(row, schemas.LOAD_AUDIT))
+        self.audit_many([(start, end, status)], today)
+
+    def audit_many(self, runs: list[tuple], today: dt.date | None = None) -> None:
+        rows = [(today or dt.date.today(), s, e, st) for s, e, st in runs]
+        self.append("meta.meta_dds_loads", self.spark.createDataFrame(rows, schemas.LOAD_AUDIT))
 
 
 def day_key(d: dt.date | None) -> int | None:
