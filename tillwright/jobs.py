@@ -21,7 +21,9 @@ from tillwright.sources.tables import TableFolder
 
 
 def _mart_over_calendar(spark: SparkSession, t: TableFolder) -> DataFrame:
-    fact = star.fact_rows(t.invoices, t.products)
+    # Bound the invoice date itself so the filter reaches the Parquet scan.
+    dated = t.invoices.where(F.col("date").between(F.lit(loads.CALENDAR_START), F.lit(loads.CALENDAR_END)))
+    fact = star.fact_rows(dated, t.products)
     return mart.mart_rows(fact, star.dim_branch(t.branches), star.dim_customer(t.shoppers, t.invoices),
                           star.dim_product(t.products, t.product_lines),
                           star.dim_date(spark, t.holiday_dates))
