@@ -58,11 +58,11 @@ def parse_mdy_date(c: Column) -> Column:
 
 def parse_time_of_day(c: Column) -> Column:
     """H:mm or H:mm:ss with hour 0-23, written back as HH:mm:ss."""
-    h = F.regexp_extract(c, _TIME, 1).try_cast("int")
-    m = F.regexp_extract(c, _TIME, 2).try_cast("int")
-    s = F.coalesce(F.regexp_extract(c, _TIME, 4).try_cast("int"), F.lit(0))
-    ok = c.rlike(_TIME) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
+    parts = F.split(c, ":")
+    h, m = parts.getItem(0), parts.getItem(1)
+    s = F.coalesce(F.get(parts, 2), F.lit("00"))
+    ok = c.rlike(_TIME) & (h.try_cast("int") <= 23) & (m.try_cast("int") <= 59) & (s.try_cast("int") <= 59)
+    return F.when(ok, F.concat(F.lpad(h, 2, "0"), F.lit(":"), m, F.lit(":"), s))
 
 
 def utc_date(ts: Column, session_time_zone: str) -> Column:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.parsing import (
-    missing, parse_decimal, parse_int, parse_mdy_date, parse_rounded, parse_time_of_day,
-    present, text_or_null, utc_date,
+    parse_decimal, parse_int, parse_mdy_date, parse_rounded, parse_time_of_day, present, text_or_null, utc_date,
 )
 from tillwright.schemas import FEED_COLUMNS, TYPED_FEED
 from tillwright.settings import CUSTOMER_TYPES, GENDERS, INVOICE_ID_PATTERN, PAYMENTS, STATUS_OK
@@ -23,9 +22,13 @@ _REQUIRED = ("branch", "city", "customer_type", "gender", "product_line", "unit_
 
 
 def type_feed(raw: DataFrame) -> DataFrame:
-    """One typed row per raw line, with `problem` (NULL when the line is valid)."""
+    """One typed row per raw line, with `problem` (NULL when the line is valid).
+
+    Fields are parsed once in a first projection; the checks then read the
+    typed values and presence flags instead of parsing again.
+    """
     c = F.col
-    typed = {
+    parsers = {
         "unit_price": parse_decimal(c("unit_price"), 10, 2),
         "quantity": parse_int(c("quantity")),
         "date": parse_mdy_date(c("date")),
@@ -33,30 +36,32 @@ def type_feed(raw: DataFrame) -> DataFrame:
         "gross_margin_percentage": parse_decimal(c("gross_margin_percentage"), 12, 9),
         "rating": parse_rounded(c("rating"), 3, 1),
     }
+    extra = [n for n in raw.columns if n not in FEED_COLUMNS]
+    first = [c("invoice_id"), c("source_file"), c("received_at"), *[c(n) for n in extra]]
+    for name in ("branch", "city", "customer_type", "gender", "product_line", "payment"):
+        first.append(text_or_null(c(name)).alias(name))
+    for name, parse in parsers.items():
+        first.append(parse.alias(name))
+        first.append(present(c(name)).alias(f"_has_{name}"))
+    for name in _REQUIRED:
+        if name not in parsers:
+            first.append(present(c(name)).alias(f"_has_{name}"))
+    typed = raw.select(*first)
+
     bad_pattern = ~F.coalesce(c("invoice_id").rlike(INVOICE_ID_PATTERN), F.lit(False))
     bad_null = F.lit(False)
     for name in _REQUIRED:
-        bad_null = bad_null | missing(c(name))
+        bad_null = bad_null | ~c(f"_has_{name}")
     bad_type = F.lit(False)
-    for name, value in typed.items():
-        bad_type = bad_type | (present(c(name)) & value.isNull())
-    bad_allowed = ((present(c("payment")) & ~c("payment").isin(*PAYMENTS))
+    for name in parsers:
+        bad_type = bad_type | (c(f"_has_{name}") & c(name).isNull())
+    bad_allowed = ((c("payment").isNotNull() & ~c("payment").isin(*PAYMENTS))
                    | ~c("customer_type").isin(*CUSTOMER_TYPES) | ~c("gender").isin(*GENDERS))
-    bad_range = typed["rating"] > 10
+    bad_range = c("rating") > 10
     problem = (F.when(bad_pattern, "pattern").when(bad_null, "not_null").when(bad_type, "type")
                .when(bad_allowed, "allowed").when(bad_range, "range"))
-    out = []
-    for f in TYPED_FEED.fields:
-        if f.name in typed:
-            out.append(typed[f.name].alias(f.name))
-        elif f.name == "problem":
-            out.append(problem.alias("problem"))
-        elif f.name in ("invoice_id", "source_file", "received_at"):
-            out.append(c(f.name))
-        else:
-            out.append(text_or_null(c(f.name)).alias(f.name))
-    extra = [c(n) for n in raw.columns if n not in FEED_COLUMNS]
-    return raw.select(*out, *extra)
+    return typed.select(*[c(f.name) for f in TYPED_FEED.fields if f.name != "problem"],
+                        problem.alias("problem"), *[c(n) for n in extra])
 
 
 def with_raw_line(raw: DataFrame) -> DataFrame:

@@ -68,23 +68,22 @@ def _quarantine(wh: Warehouse, rejects: DataFrame, today: dt.date | None) -> Non
 
 def load_invoices(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -> DataFrame:
     """Append new keyed invoices from `raw`, quarantining failing lines; returns the new rows."""
-    new, rejects = normalize.split_feed_for_load(raw, wh.read("nds.invoice"), wh.read("nds.branch"),
-                                                 wh.read("nds.customer"), wh.read("nds.product"))
-    staged = new.checkpoint(eager=True)
-    rejects = rejects.checkpoint(eager=True)
-    wh.append("nds.invoice", staged)
-    _quarantine(wh, rejects, today)
-    return staged
+    classified = normalize.classify_feed_for_load(raw, wh.read("nds.invoice"), wh.read("nds.branch"),
+                                                  wh.read("nds.customer"), wh.read("nds.product"))
+    classified = classified.checkpoint(eager=True)
+    new = normalize.new_invoices(classified)
+    wh.append("nds.invoice", new)
+    _quarantine(wh, normalize.rejected_lines(classified), today)
+    return new
 
 
 def upsert_invoices(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -> None:
     """Merge the latest valid version of each re-sent id into the invoice table."""
-    changes, rejects = normalize.merge_resent_lines(raw, wh.read("nds.invoice"), wh.read("nds.branch"),
-                                                    wh.read("nds.customer"), wh.read("nds.product"))
-    changes = changes.checkpoint(eager=True)
-    rejects = rejects.checkpoint(eager=True)
-    wh.upsert("nds.invoice", changes)
-    _quarantine(wh, rejects, today)
+    classified = normalize.classify_resent_lines(raw, wh.read("nds.invoice"), wh.read("nds.branch"),
+                                                 wh.read("nds.customer"), wh.read("nds.product"))
+    classified = classified.checkpoint(eager=True)
+    wh.upsert("nds.invoice", normalize.new_invoices(classified))
+    _quarantine(wh, normalize.rejected_lines(classified), today)
 
 
 # -- dimensions -----------------------------------------------------------------

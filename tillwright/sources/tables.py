@@ -21,21 +21,45 @@ EXPORTED = {
 }
 
 
+# Below this size a table is read as it is split on disk.
+SPREAD_ABOVE_BYTES = 4 << 20
+
+
 class TableFolder:
-    """Lazy access to the tables of one folder; each read is a pruned Parquet scan."""
+    """Lazy access to the tables of one folder; each read is a pruned Parquet scan.
+
+    An export written as a few large files with one row group each yields
+    fewer scan tasks than the cluster has cores; such a table is spread
+    round-robin over the default parallelism right after the scan, so typing
+    and joins do not run in one task.  Inputs already split finer are read
+    as they are.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._sizes: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _bytes(self, name: str) -> int:
+        if name not in self._sizes:
+            jvm = self.spark.sparkContext._jvm
+            p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            self._sizes[name] = int(fs.getContentSummary(p).getLength())
+        return self._sizes[name]
+
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read
         if name in EXPORTED:
             reader = reader.schema(EXPORTED[name])
-        return reader.parquet(self.path(name))
+        df = reader.parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if self._bytes(name) > SPREAD_ABOVE_BYTES and df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
