@@ -6,7 +6,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwright.schemas import FEED_COLUMNS, FEED_TEXT_COLUMNS, RAW_FEED
 
@@ -20,23 +19,18 @@ def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_FEED).parquet(path).select(*FEED_COLUMNS)
 
 
-def read_feed_csv(spark: SparkSession, path: str, header_names: list[str],
-                  source_file: str | None = None, sep: str = ",") -> DataFrame:
-    """Read delivered CSV files whose header is `header_names`, every field text.
+def read_feed_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read delivered CSV files with a header; every field stays text (no type inference).
 
     Columns are addressed by normalised header, so case and spacing of the
-    delivered header do not matter; columns outside the feed are ignored.
-    Ingestion metadata comes from the file name and its modification time.
+    delivered header do not matter; columns outside the feed are ignored and
+    missing ones read as empty.  Ingestion metadata comes from each file's
+    name and modification time.
     """
-    names = [normalize_header(h) for h in header_names]
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("sep", sep).option("escape", '"')
-           .option("multiLine", True).option("mode", "FAILFAST")
-           .option("emptyValue", "").option("nullValue", None)
-           .csv(path))
-    cols = [F.col(c) if c in names else F.lit("").alias(c) for c in FEED_TEXT_COLUMNS]
-    file_col = F.lit(source_file) if source_file else F.element_at(
-        F.split(F.col("_metadata.file_path"), "/"), -1)
-    return raw.select(*cols, file_col.alias("source_file"),
-                      F.col("_metadata.file_modification_time").alias("received_at"))
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("sep", sep)
+           .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(path))
+    named = raw.toDF(*[normalize_header(h) for h in raw.columns])
+    cols = [F.col(c) if c in named.columns else F.lit("").alias(c) for c in FEED_TEXT_COLUMNS]
+    return named.select(*cols,
+                        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+                        F.col("_metadata.file_modification_time").alias("received_at"))
