@@ -319,10 +319,10 @@ def fact_range(spark, folder):
 
 
 def mart_sales(spark, folder):
-    """Mart over the whole calendar after a full fact load."""
+    """Mart over the whole calendar: a full fact load refreshes the mart for the
+    earliest to the latest invoice date, which the calendar check keeps inside it."""
     wh = _loaded_warehouse(spark, folder, "mart")
     loads.fact_load(wh, "1")
-    loads.refresh_mart(wh, loads.CALENDAR_START, loads.CALENDAR_END)
     return wh.read("data_mart.sales")
 
 
