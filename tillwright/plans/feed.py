@@ -15,7 +15,6 @@ from tillwright.functions.parsing import (
 )
 from tillwright.schemas import FEED_COLUMNS, TYPED_FEED
 from tillwright.settings import CUSTOMER_TYPES, GENDERS, INVOICE_ID_PATTERN, PAYMENTS, STATUS_OK
-from tillwright.session import session_time_zone
 
 _REQUIRED = ("branch", "city", "customer_type", "gender", "product_line", "unit_price",
              "quantity", "gross_margin_percentage")
@@ -309,6 +308,3 @@ FROM shared s LEFT JOIN f USING (unit_price)
 def feed_ingest(raw: DataFrame) -> DataFrame:
     return type_feed(raw)
 
-
-def feed_report_time_zone(raw: DataFrame) -> str:
-    return session_time_zone(raw.sparkSession)

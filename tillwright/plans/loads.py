@@ -122,7 +122,8 @@ def dim_load(wh: Warehouse, today: dt.date | None = None, contiguous_tiers: bool
 
 
 def write_calendar(wh: Warehouse, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> None:
-    wh.overwrite("dds_dim.date", star.dim_date(wh.spark, wh.read("nds.holiday"), start, end))
+    """Store the calendar in date order, so its files carry tight date ranges."""
+    wh.overwrite("dds_dim.date", star.dim_date(wh.spark, wh.read("nds.holiday"), start, end).orderBy("date"))
 
 
 # -- fact, mart and audit ---------------------------------------------------------

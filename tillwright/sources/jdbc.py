@@ -19,10 +19,18 @@ def read_partitioned(spark: SparkSession, url: str, table: str, column: str,
 
 def key_bounds(spark: SparkSession, url: str, table: str, column: str,
                properties: dict[str, str] | None = None) -> tuple[int, int]:
-    """Smallest and largest key, pushed to the database as one aggregate query."""
-    q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, q, properties=properties or {}).first()
-    return int(row["LO"] if "LO" in row else row["lo"] or 0), int(row["HI"] if "HI" in row else row["hi"] or 0)
+    """Smallest and largest key, computed by the database as one aggregate query."""
+    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    row = spark.read.jdbc(url, query, properties=properties or {}).first()
+    lo, hi = row[0], row[1]
+    return int(lo or 0), int(hi or 0)
+
+
+def read_table(spark: SparkSession, url: str, table: str, column: str, partitions: int,
+               properties: dict[str, str] | None = None) -> DataFrame:
+    """Whole table, split into `partitions` key ranges between its smallest and largest key."""
+    lo, hi = key_bounds(spark, url, table, column, properties)
+    return read_partitioned(spark, url, table, column, lo, hi + 1, partitions, properties)
 
 
 def append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
