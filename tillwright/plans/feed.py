@@ -63,11 +63,6 @@ def type_feed(raw: DataFrame) -> DataFrame:
                         problem.alias("problem"), *[c(n) for n in extra])
 
 
-def with_raw_line(raw: DataFrame) -> DataFrame:
-    """Keep the untyped line as `_line` for exact-copy comparisons after typing."""
-    return raw.withColumn("_line", F.struct(*[F.col(c) for c in FEED_COLUMNS]))
-
-
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """Exact re-deliveries (equal in all fifteen columns) collapse to one line."""
     return raw.dropDuplicates(list(FEED_COLUMNS))
@@ -77,22 +72,30 @@ def valid_lines(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("problem").isNull())
 
 
+def line_copies(raw: DataFrame) -> DataFrame:
+    """Distinct raw lines with `_copies`, how often each was delivered.
+
+    Exact copies collapse in the map-side partial aggregate, so even a very
+    large group of copies never reaches one task whole.
+    """
+    return raw.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def feed_quality_report(raw: DataFrame) -> DataFrame:
-    typed = type_feed(with_raw_line(raw)).withColumn("problem", F.coalesce("problem", F.lit(STATUS_OK)))
-    return (typed.select("problem", "_line", "invoice_id")
-            .groupBy("problem")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct("_line").alias("distinct_lines"),
+    typed = type_feed(line_copies(raw)).withColumn("problem", F.coalesce("problem", F.lit(STATUS_OK)))
+    return (typed.groupBy("problem")
+            .agg(F.sum("_copies").alias("lines"),
+                 F.count(F.lit(1)).alias("distinct_lines"),
                  F.count_distinct("invoice_id").alias("distinct_ids")))
 
 
 def feed_file_volume(raw: DataFrame) -> DataFrame:
-    typed = type_feed(with_raw_line(raw))
+    typed = type_feed(line_copies(raw))
     ok = F.col("problem").isNull()
     return (typed.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count(F.when(ok, 1)).alias("valid_lines"),
-                 (F.count(F.lit(1)) - F.count_distinct("_line")).alias("exact_copies"),
+            .agg(F.sum("_copies").alias("lines"),
+                 F.coalesce(F.sum(F.when(ok, F.col("_copies"))), F.lit(0)).alias("valid_lines"),
+                 (F.sum("_copies") - F.count(F.lit(1))).alias("exact_copies"),
                  F.min("received_at").alias("first_received"),
                  F.max("received_at").alias("last_received"),
                  F.min(F.when(ok, F.col("date"))).alias("min_date"),
@@ -100,10 +103,8 @@ def feed_file_volume(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_invoice_ids(raw: DataFrame, invoices: DataFrame) -> DataFrame:
-    line = F.struct(*[F.col(c) for c in FEED_COLUMNS])
-    per_id = (raw.groupBy("invoice_id")
-              .agg(F.count_distinct(line).alias("distinct_lines"),
-                   F.count(F.lit(1)).alias("copies")))
+    per_id = (line_copies(raw).groupBy("invoice_id")
+              .agg(F.count(F.lit(1)).alias("distinct_lines"), F.sum("_copies").alias("copies")))
     stored = invoices.select("invoice_id").distinct().withColumn("in_store", F.lit(True))
     return (per_id.join(stored, "invoice_id", "left")
             .withColumn("in_store", F.coalesce("in_store", F.lit(False)))
