@@ -139,23 +139,31 @@ _PROGRESS = T.StructType([T.StructField("batch", T.LongType()), T.StructField("m
 def flag_too_late(lines: DataFrame, newest_before: DataFrame | None, late_after_days: int = LATE_AFTER_DAYS):
     """Mark lines dated more than `late_after_days` before the newest date received strictly earlier.
 
-    The running maximum is exact and distributed: a prefix maximum over
-    per-minute maxima (one row per minute of arrival) plus a maximum within
-    the line's own minute over strictly earlier arrivals.
+    The running maximum is exact and distributed at three levels: days in
+    arrival order, seconds within a day, microseconds within a second.  Each
+    level is aggregated first, so every window partition holds at most one
+    row per second of a day or per microsecond of a second, however many
+    lines share an arrival time.
     """
-    micros = F.unix_micros(F.col("received_at"))
-    b = lines.withColumn("_minute", F.date_trunc("minute", "received_at")).withColumn("_us", micros)
-    per_minute = b.groupBy("_minute").agg(F.max("date").alias("_mmax"))
-    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_minute.select("_minute", F.max("_mmax").over(before).alias("_prior"))
-    inside = Window.partitionBy("_minute").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_inside", F.max("date").over(inside)).join(prior, "_minute", "left")
-    newest = F.greatest("_prior", "_inside")
+    us = F.unix_micros(F.col("received_at"))
+    b = (lines.withColumn("_us", us).withColumn("_sec", F.floor(us / 1_000_000))
+         .withColumn("_day", F.floor(us / 86_400_000_000)))
+    earlier = Window.unboundedPreceding, -1
+    days = (b.groupBy("_day").agg(F.max("date").alias("_m"))
+            .select("_day", F.max("_m").over(Window.orderBy("_day").rowsBetween(*earlier)).alias("_p_day")))
+    secs = (b.groupBy("_day", "_sec").agg(F.max("date").alias("_m"))
+            .select("_day", "_sec",
+                    F.max("_m").over(Window.partitionBy("_day").orderBy("_sec").rowsBetween(*earlier)).alias("_p_sec")))
+    micros = (b.groupBy("_sec", "_us").agg(F.max("date").alias("_m"))
+              .select("_sec", "_us",
+                      F.max("_m").over(Window.partitionBy("_sec").orderBy("_us").rowsBetween(*earlier)).alias("_p_us")))
+    b = b.join(days, "_day", "left").join(secs, ["_day", "_sec"], "left").join(micros, ["_sec", "_us"], "left")
+    newest = F.greatest("_p_day", "_p_sec", "_p_us")
     if newest_before is not None:
         b = b.crossJoin(F.broadcast(newest_before.select(F.col("max_date").alias("_state"))))
         newest = F.greatest(newest, F.col("_state"))
     late = F.coalesce(F.datediff(newest, F.col("date")) > late_after_days, F.lit(False))
-    return b.withColumn("too_late", late).drop("_minute", "_us", "_mmax", "_prior", "_inside", "_state")
+    return b.withColumn("too_late", late).drop("_us", "_sec", "_day", "_p_day", "_p_sec", "_p_us", "_state")
 
 
 def daily_revenue(stream: DataFrame, out: str, checkpoint: str) -> None:
