@@ -389,3 +389,14 @@ def approx_top_products(spark, folder):
 def approx_revenue_by_city_month(spark, folder):
     t = TableFolder(spark, folder)
     return approx.approx_revenue_by_city_month(t.invoices, t.products, t.branches)
+
+
+# -- further warehouse reports ------------------------------------------------------
+def hourly_sales_profile(spark, folder):
+    t = TableFolder(spark, folder)
+    return reports.hourly_sales_profile(t.invoices, t.products)
+
+
+def load_rejects_by_reason(spark, folder):
+    t = TableFolder(spark, folder)
+    return normalize.load_rejects_by_reason(t.invoice_feed, t.invoices, t.branches, t.shoppers, t.products)

@@ -357,3 +357,18 @@ SELECT per.customer_id, s.customer_type, invoices, ltv_quantity, ltv_total,
   CAST(dense_rank() OVER (PARTITION BY s.customer_type ORDER BY ltv_quantity DESC NULLS LAST) AS INTEGER) AS rank_in_type
 FROM per LEFT JOIN shoppers s USING (customer_id)
 """
+
+
+def hourly_sales_profile(invoices, products):
+    """Invoices and revenue per ISO weekday and hour of day, for staffing dashboards."""
+    s = sales(invoices, products).where(F.col("time").isNotNull())
+    return (s.groupBy((F.weekday("date") + 1).cast("int").alias("day"),
+                      F.substring("time", 1, 2).cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total").alias("revenue")))
+
+
+HOURLY_SALES_PROFILE_SQL = f"""
+SELECT CAST(isodow(date) AS INTEGER) AS day, CAST(substr(time, 1, 2) AS INTEGER) AS hour, count(*) AS invoices,
+  {_REV} AS revenue
+FROM ({SALES_SQL}) s WHERE time IS NOT NULL GROUP BY ALL
+"""
