@@ -146,8 +146,8 @@ def test_feed_boundary_cases(spark, field, value, problem, typed):
 
 
 # -- load scenarios over hand-built invoices ------------------------------------------------
-def _scenario_warehouse(spark, invoices):
-    wh = Warehouse.fresh(spark, "scenario")
+def _scenario_warehouse(spark, invoices, grain="month"):
+    wh = Warehouse.fresh(spark, "scenario", grain)
     wh.overwrite("nds.customer", _shoppers(spark))
     wh.overwrite("nds.holiday", _holidays(spark))
     wh.overwrite("nds.branch", spark.createDataFrame([(1, "A", "Northport"), (2, "B", "Southport")], schemas.BRANCH))
@@ -258,3 +258,16 @@ def test_stopped_load_rerun_equals_uninterrupted(spark):
     for name in ("dds_fact.invoice", "data_mart.sales"):
         assert sorted(map(tuple, once.read(name).collect())) == sorted(map(tuple, twice.read(name).collect()))
     assert _audit(once) == _audit(twice)
+
+
+def test_day_partitions_move_invoices_the_same_way(spark):
+    wh = _scenario_warehouse(spark, ROWS, grain="day")
+    loads.fact_load(wh, "1", today=TODAY)
+    moved = [_inv(1, D(2019, 2, 5))] + ROWS[1:]
+    wh.overwrite("nds.invoice", spark.createDataFrame(moved, schemas.INVOICE))
+    loads.fact_load(wh, "0", D(2019, 2, 1), D(2019, 2, 28), today=TODAY)
+    fact = wh.read("dds_fact.invoice").where(F.col("invoice_id") == "100-00-0001").collect()
+    assert [r["date_id"] for r in fact] == [20190205]
+    assert wh.read("data_mart.sales").count() == 4
+    root = wh.path("dds_fact.invoice").replace("file:", "")
+    assert not os.path.exists(root + "/day_key=20190105") and os.path.exists(root + "/day_key=20190205")

@@ -3,8 +3,10 @@
 Layers are folders under one root: `nds` (normalised entities and invoices),
 `dds_dim` and `dds_fact` (star schema), `data_mart` (wide sales rows) and
 `meta` (load audit, error log, quarantined rows).  Dated tables -- invoices,
-fact and mart -- are partitioned by `month_key` (yyyyMM of the invoice date) so
-windowed loads read and rewrite only the months they touch.
+fact and mart -- are partitioned by the invoice date's month (`month_key`,
+yyyyMM, the default) or day (`day_key`, yyyyMMdd) so windowed loads read and
+rewrite only the partitions they touch.  Day partitions suit daily incremental
+loads on very large tables: a load rewrites one day instead of its month.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwright import schemas
-from tillwright.functions.calendar import date_key, month_key
+from tillwright.functions.calendar import date_key
 from tillwright.operators.upsert import upsert_partitioned
 from tillwright.session import new_run_folder, path_exists
 from tillwright.settings import ERROR_PREFIX
@@ -69,11 +71,17 @@ BOOTSTRAP = {
 }
 
 
-def _month_of(spec: TableSpec) -> Column:
+GRAINS = ("month", "day")
+
+
+def _partition_of(spec: TableSpec, grain: str) -> Column:
     c = F.col(spec.date_col)
-    if spec.date_col == "date_id":
-        return (c / 100).cast("int")
-    return month_key(c)
+    day = c.cast("int") if spec.date_col == "date_id" else date_key(c)
+    return day if grain == "day" else (day / 100).cast("int")
+
+
+def _key_of(d: dt.date, grain: str) -> int:
+    return int(d.strftime("%Y%m%d")) if grain == "day" else d.year * 100 + d.month
 
 
 class Warehouse:
@@ -85,19 +93,24 @@ class Warehouse:
     normalised layer never copies it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, export: TableFolder | None = None):
+    def __init__(self, spark: SparkSession, root: str, export: TableFolder | None = None, grain: str = "month"):
+        if grain not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.export = export
+        self.grain = grain
+        self.part = f"{grain}_key"
         self._attached = {v: k for k, v in BOOTSTRAP.items()} if export else {}
 
     @classmethod
-    def fresh(cls, spark: SparkSession, kind: str = "warehouse") -> "Warehouse":
-        return cls(spark, new_run_folder(spark, kind))
+    def fresh(cls, spark: SparkSession, kind: str = "warehouse", grain: str = "month") -> "Warehouse":
+        return cls(spark, new_run_folder(spark, kind), grain=grain)
 
     @classmethod
-    def from_export(cls, spark: SparkSession, folder: str, kind: str = "warehouse") -> "Warehouse":
-        return cls(spark, new_run_folder(spark, kind), TableFolder(spark, folder))
+    def from_export(cls, spark: SparkSession, folder: str, kind: str = "warehouse",
+                    grain: str = "month") -> "Warehouse":
+        return cls(spark, new_run_folder(spark, kind), TableFolder(spark, folder), grain)
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
@@ -120,7 +133,7 @@ class Warehouse:
     def _full_schema(self, spec: TableSpec) -> T.StructType:
         if not spec.date_col:
             return spec.schema
-        return T.StructType(list(spec.schema.fields) + [T.StructField("month_key", T.IntegerType(), True)])
+        return T.StructType(list(spec.schema.fields) + [T.StructField(self.part, T.IntegerType(), True)])
 
     # -- layout -----------------------------------------------------------
     def init(self) -> None:
@@ -130,7 +143,7 @@ class Warehouse:
                 empty = self.spark.createDataFrame([], self._full_schema(spec))
                 w = empty.write.mode("overwrite")
                 if spec.date_col:
-                    w = w.partitionBy("month_key")
+                    w = w.partitionBy(self.part)
                 w.parquet(self.path(name))
 
     def import_tables(self, folder: TableFolder) -> None:
@@ -166,8 +179,8 @@ class Warehouse:
         df = self._scan(name)
         if df is None:
             return self.read(name).where(cond)
-        lo_m, hi_m = lo.year * 100 + lo.month, hi.year * 100 + hi.month
-        return (df.where(F.col("month_key").between(lo_m, hi_m) & cond)
+        lo_k, hi_k = _key_of(lo, self.grain), _key_of(hi, self.grain)
+        return (df.where(F.col(self.part).between(lo_k, hi_k) & cond)
                 .select(*spec.schema.fieldNames()))
 
     # -- writes -----------------------------------------------------------
@@ -175,7 +188,7 @@ class Warehouse:
         spec = TABLES[name]
         df = schemas.conform(df, spec.schema)
         if spec.date_col:
-            df = df.withColumn("month_key", _month_of(spec))
+            df = df.withColumn(self.part, _partition_of(spec, self.grain))
         return df
 
     def overwrite(self, name: str, df: DataFrame) -> None:
@@ -183,9 +196,9 @@ class Warehouse:
         spec = TABLES[name]
         df = self._prepare(name, df)
         if spec.date_col:
-            order = [c for c in ("month_key", spec.key) if c]
+            order = [c for c in (self.part, spec.key) if c]
             (df.repartitionByRange(*order).write.mode("overwrite")
-             .partitionBy("month_key").parquet(self.path(name)))
+             .partitionBy(self.part).parquet(self.path(name)))
         else:
             df.write.mode("overwrite").parquet(self.path(name))
         self._attached.pop(name, None)
@@ -195,7 +208,7 @@ class Warehouse:
         spec = TABLES[name]
         w = self._prepare(name, df).write.mode("append")
         if spec.date_col:
-            w = w.partitionBy("month_key")
+            w = w.partitionBy(self.part)
         w.parquet(self.path(name))
 
     def upsert(self, name: str, df: DataFrame) -> None:
@@ -206,7 +219,7 @@ class Warehouse:
             self.overwrite(name, df)
             return
         upsert_partitioned(self.spark, self.path(name), spec.schema, self._prepare(name, df),
-                           spec.key, "month_key", f"{self.root}/_staging/{name}")
+                           spec.key, self.part, f"{self.root}/_staging/{name}")
 
     def log_error(self, job: str, message: str, today: dt.date | None = None) -> None:
         row = [(today or dt.date.today(), job, ERROR_PREFIX + message)]
