@@ -45,7 +45,21 @@ def _batch_writer(out: str):
     return write
 
 
-def _run(query: StreamingQuery) -> None:
+def _run(writer) -> None:
+    """Start a stream and wait for it to drain what is available.
+
+    Stateful operators keep as many state partitions as the session's shuffle
+    partitions when the query first starts, and the checkpoint pins that
+    number; it is set to the cluster's parallelism for the start only.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        query: StreamingQuery = writer.start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -68,7 +82,7 @@ def ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
         typed.unpersist()
 
     _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .trigger(availableNow=True))
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
@@ -88,7 +102,7 @@ def deduplicated(stream: DataFrame) -> DataFrame:
 
 def dedup(stream: DataFrame, out: str, checkpoint: str) -> None:
     _run(deduplicated(stream).writeStream.foreachBatch(_batch_writer(out))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True))
 
 
 def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
@@ -114,9 +128,9 @@ def upsert_latest(stream: DataFrame, out: str, checkpoint: str) -> None:
             f"{out}/quarantine/batch={batch_id}")
 
     _run(latest_versions(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/versions"))
-         .option("checkpointLocation", f"{checkpoint}/versions").trigger(availableNow=True).start())
+         .option("checkpointLocation", f"{checkpoint}/versions").trigger(availableNow=True))
     _run(stream.writeStream.foreachBatch(write_rejects)
-         .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start())
+         .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True))
 
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
@@ -188,7 +202,7 @@ def daily_revenue(stream: DataFrame, out: str, checkpoint: str) -> None:
         flagged.unpersist()
 
     _run(deduplicated(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .trigger(availableNow=True))
 
 
 def read_daily_revenue(spark: SparkSession, out: str) -> DataFrame:
