@@ -1,6 +1,7 @@
 """Dense surrogate keys numbered in natural-key order, without a single-task window.
 
-Rows are range-partitioned by the ordering columns and sorted within each
+Rows are range-partitioned by the ordering columns (adaptive execution may
+merge neighbouring ranges, which keeps them ordered) and sorted within each
 partition; `monotonically_increasing_id` then carries the row's index inside
 its partition.  A checkpoint pins that layout, the per-partition row counts
 (one row per partition) give each partition its offset, and key = start +
@@ -24,8 +25,8 @@ def dense_ids(df: DataFrame, order_cols: list[str], name: str, start: Column | i
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols)
+    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
+    ranged = (ranged
               .sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
