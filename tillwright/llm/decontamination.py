@@ -20,18 +20,36 @@ from tillwright.llm.texts import blocks, word_hashes
 RANK, OVERSAMPLING, POWERS = 64, 16, 2
 #: A window spans so many steps of so many words; the next begins one step later.
 STEP, STEPS = 12, 4
-COSINE = 0.6
+COSINE = 0.92
 #: Part of a passage's words, and of its answer's, that a document has to hold in order.
 COVERED, ANSWERED = 0.6, 0.5
 #: Benchmark passages that are searched for at once; larger benchmarks take further rounds over the documents.
 PASSAGES = 10_000
 
 
+class Vocabulary:
+    """Sorted word hashes, entered by their first bits."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.append(np.unique(hashes), np.uint64(0xFFFFFFFFFFFFFFFF))
+        self.size = len(self.hashes) - 1
+        edges = np.arange(1 << 16, dtype=np.uint64) << np.uint64(48)
+        self.starts = np.searchsorted(self.hashes[:-1], edges)
+        self.depth = int(np.diff(np.append(self.starts, self.size)).max())
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Place of each word, or the size for other words."""
+        at = self.starts[(words >> np.uint64(48)).astype(np.int64)]
+        for _ in range(self.depth):
+            at += self.hashes[at] < words
+        return np.where(self.hashes[at] == words, at, self.size)
+
+
 @dataclass(frozen=True)
 class Index:
     """What tasks need to search for one block of benchmark passages."""
 
-    vocabulary: np.ndarray  # sorted word hashes
+    vocabulary: Vocabulary
     terms: np.ndarray       # latent vector of each word, weighted by its rarity; the last is zero
     passages: np.ndarray    # latent unit vectors
     words: list[np.ndarray]
@@ -39,31 +57,24 @@ class Index:
     item_ids: np.ndarray
 
 
-def _places(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Place of each word in the vocabulary, or its length for other words."""
-    at = np.searchsorted(vocabulary, words)
-    at[at == len(vocabulary)] = 0
-    return np.where(vocabulary[at] == words, at, len(vocabulary))
-
-
-def _document_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+def _document_counts(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
     """In how many documents each word occurs, over all of them, and their number."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = shared.value
-        total = np.zeros(len(vocabulary) + 1, np.int64)
+        total = np.zeros(vocabulary.size + 1, np.int64)
         for batch in batches:
             for _, texts in blocks(batch["text"]):
                 words, offsets = word_hashes(texts)
                 seen = np.zeros((len(texts), len(total)), bool)
-                seen[np.repeat(np.arange(len(texts)), np.diff(offsets)), _places(vocabulary, words)] = True
+                seen[np.repeat(np.arange(len(texts)), np.diff(offsets)), vocabulary.places(words)] = True
                 total += seen.sum(axis=0)
                 total[-1] += len(texts) - seen[:, -1].sum()
         yield pd.DataFrame({"term": np.arange(len(total)), "n": total})
 
     found = docs.select("text").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
+    counts = np.zeros(vocabulary.size + 1, np.int64)
     counts[found["term"]] = found["n"]
     return counts[:-1], int(counts[-1])
 
@@ -100,18 +111,19 @@ def build_index(docs: DataFrame, benchmark: pd.DataFrame) -> Index | None:
     hashes, offsets = word_hashes(texts)
     if not len(hashes):
         return None
-    vocabulary = np.unique(hashes)
+    vocabulary = Vocabulary(hashes)
     counts, size = _document_counts(docs, vocabulary)
     rarity = np.log((size + 1) / (counts + 1)) + 0.01
     words = np.split(hashes, offsets[1:-1])
     rows = []
     for passage in words:
-        places, n = np.unique(np.searchsorted(vocabulary, passage), return_counts=True)
+        places, n = np.unique(vocabulary.places(passage), return_counts=True)
         weights = n * rarity[places]
         rows.append((places.tolist(), (weights / max(1e-9, np.linalg.norm(weights))).tolist()))
     matrix = spark.createDataFrame(rows, "places array<int>, weights array<double>")
-    terms = np.vstack([_right_vectors(matrix, len(vocabulary)) * rarity[:, None], np.zeros(min(RANK, len(vocabulary)))])
-    vectors = np.stack([terms[np.searchsorted(vocabulary, w)].sum(axis=0) for w in words])
+    # Squared rarity keeps frequent words from making unrelated passages look alike.
+    terms = np.vstack([_right_vectors(matrix, vocabulary.size) * rarity[:, None]**2, np.zeros(min(RANK, vocabulary.size))])
+    vectors = np.stack([terms[vocabulary.places(w)].sum(axis=0) for w in words])
     vectors /= np.maximum(1e-9, np.linalg.norm(vectors, axis=1, keepdims=True))
     answers = [len([s for s in t.rstrip(" .!?\n").replace("?", ".").replace("!", ".").split(".")][-1].split()) for t in texts]
     return Index(vocabulary, terms.astype(np.float32), vectors.astype(np.float32), words, answers, benchmark["item_id"].to_numpy())
@@ -140,7 +152,13 @@ def _search(index: Index, texts: list[str]) -> Iterator[tuple[int, int, float, f
     text = np.repeat(np.arange(len(texts)), steps)
     within = np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)
     starts = offsets[text] + within * STEP
-    sums = np.add.reduceat(index.terms[_places(index.vocabulary, words)], starts, axis=0)
+    padded = np.full(len(text) * STEP, index.vocabulary.size)
+    first_steps = np.cumsum(steps) - steps
+    padded[np.arange(len(words)) + np.repeat(first_steps * STEP - offsets[:-1], sizes)] = index.vocabulary.places(words)
+    sums = np.zeros((len(text), index.terms.shape[1]), np.float32)
+    vectors = np.empty_like(sums)
+    for column in np.ascontiguousarray(padded.reshape(-1, STEP).T):
+        sums += np.take(index.terms, column, axis=0, out=vectors, mode="clip")
     windows = sums.copy()
     for i in range(1, STEPS):
         same = text[i:] == text[:-i]
@@ -152,6 +170,8 @@ def _search(index: Index, texts: list[str]) -> Iterator[tuple[int, int, float, f
         # A longer passage reaches beyond the window, and either may begin a step early.
         begin = max(offsets[text[w]], starts[w] - STEP)
         region = words[begin:min(offsets[text[w] + 1], begin + max(STEP * (STEPS + 2), len(passage) + 2 * STEP))]
+        if np.isin(passage, region).sum() < COVERED * len(passage):
+            continue
         shared = common_subsequence(passage, region) / len(passage)
         if shared >= COVERED:
             answer = passage[len(passage) - index.answers[p]:]
