@@ -22,6 +22,8 @@ from tillwright.session import checkpoint_root
 #: Hashes that a document retains, how many of them feed the inverted lists, and how many in a row make a key. Two sets
 #: at a similarity of 0.85 share no run of 3 among 40 with a probability of about 5e-9, at 0.8 of 4e-7.
 RETAINED, LISTED, RUN = 64, 40, 3
+#: Up to so many documents (about 50 MB) a table of ids is broadcast to pick them; beyond, it is joined by shuffle.
+BROADCAST_DOCUMENTS = 1_000_000
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -45,17 +47,18 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     members = sketches.where("n_shingles > 0 and doc_id is not null").select("doc_id", "digest")
     classes = members.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     same_set = members.join(classes, "digest").where("doc_id <> class_id").select(
-        F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
-    sets = sketches.join(classes.select("digest", F.col("class_id").alias("doc_id")), ["doc_id", "digest"], "left_semi")
-    lists = sets.mapInPandas(_list_keys, "key long, doc_id long, n int").checkpoint()
-
-    heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1")
-    to_heads = lists.join(heads, "key").where("doc_id <> head").select(
-        F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+        F.col("doc_id").alias("a"), F.col("class_id").alias("b"), "digest").distinct().checkpoint()
+    sets = _select(sketches.where("n_shingles > 0 and doc_id is not null"),
+                   same_set.select(F.col("a").alias("doc_id"), "digest"), "left_anti")
+    lists = sets.mapInPandas(_list_keys, "key long, doc_id long, n int")
+
+    heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1").drop("size")
+    shared = lists.join(heads, "key").checkpoint()
+    to_heads = shared.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _verified(to_heads, sets, docs, shingle, similarity)
     components = connected_components(links)
 
-    placed = lists.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("key")
@@ -68,7 +71,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
         F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(to_heads, ["a", "b"], "left_anti")
     links = links.unionByName(_verified(across, sets, docs, shingle, similarity))
 
-    components = connected_components(links.unionByName(same_set))
+    components = connected_components(links.unionByName(same_set.select("a", "b")))
     return sketches.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles")).join(
         components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
@@ -108,10 +111,22 @@ def _runs(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _select(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose doc_id (and further columns of ids) stands in the checkpointed table ids, or does not."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_DOCUMENTS else ids, ids.columns, how)
+
+
+def _involved(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough, checkpointed."""
+    pairs = pairs.checkpoint()
+    paired = _select(sets, _involved(pairs))
+
     def sketch(side: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+        return paired.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                            F.col("retained").alias(f"sketch_{side}"))
 
     estimated = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
@@ -126,8 +141,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int,
 
 def exactly_similar(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """The pairs (a, b) of doc_ids whose full sets of shingles have at least this Jaccard similarity."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").checkpoint()
+    texts = _select(docs.select("doc_id", "text"), _involved(pairs)).checkpoint()
 
     @F.pandas_udf("boolean")
     def similar(first: pd.Series, second: pd.Series) -> pd.Series:
