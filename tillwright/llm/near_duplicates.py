@@ -22,6 +22,9 @@ from tillwright.session import checkpoint_root
 #: Hashes that a document retains, how many of them feed the inverted lists, and how many in a row make a key. Two sets
 #: at a similarity of 0.85 share no run of 3 among 40 with a probability of about 5e-9, at 0.8 of 4e-7.
 RETAINED, LISTED, RUN = 64, 40, 3
+#: Lists of up to so many members are compared in full. In longer ones, turn after turn, another member meets all those in
+#: other components, until a turn links nothing new.
+SHORT_LIST, MOST_TURNS = 32, 20
 #: Up to so many documents (about 50 MB) a table of ids is broadcast to pick them; beyond, it is joined by shuffle.
 BROADCAST_DOCUMENTS = 1_000_000
 
@@ -36,8 +39,9 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     doc_id is kept and has no component. Other columns are not read.
 
     Equal sets are first folded into one representative, so groups of exact copies never meet in a list. Each list
-    links its members to its smallest one; only pairs of a list that are then still in different components are
-    compared with each other, so a group of near copies costs in proportion to its size.
+    links its members to its smallest one, then to others while that joins components, so a group of near copies costs
+    in proportion to its size. Short lists are compared in full. A document that is similar to a few members of a very
+    large group only, and shares no short list with them, can be left out of it.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -58,18 +62,22 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     links = _verified(to_heads, sets, docs, shingle, similarity)
     components = connected_components(links)
 
-    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("key")
-    apart = placed.join(split, "key", "left_semi")
-    left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "component")))
+    for turn in range(MOST_TURNS):
+        # Another member of each list that still holds several components meets those of the other components.
+        apart = _apart(shared, components)
+        pivots = apart.groupBy("key").agg(F.min_by(F.struct(
+            F.col("doc_id").alias("a"), F.col("component").alias("own")), F.xxhash64("key", "doc_id", F.lit(turn))).alias("p"))
+        found = _verified(_once(apart.join(pivots, "key").where("component <> p.own").select(
+            F.col("p.a").alias("a"), F.col("doc_id").alias("b"))), sets, docs, shingle, similarity)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        components = connected_components(links)
+    apart = _apart(shared, components).join(shared.groupBy("key").count().where(F.col("count") <= SHORT_LIST), "key", "left_semi")
+    left, right = (apart.select("key", F.col("doc_id").alias(side), F.col("component").alias(f"component_{side}"))
                    for side in ("a", "b"))
-    across = left.join(right, "key").where(
-        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
-        & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * similarity)).select(
-        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(to_heads, ["a", "b"], "left_anti")
-    links = links.unionByName(_verified(across, sets, docs, shingle, similarity))
+    rest = left.join(right, "key").where("a < b and component_a <> component_b").select("a", "b")
+    links = links.unionByName(_verified(_once(rest), sets, docs, shingle, similarity))
 
     components = connected_components(links.unionByName(same_set.select("a", "b")))
     return sketches.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles")).join(
@@ -111,6 +119,19 @@ def _runs(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists whose members are in several components, with the component of each, checkpointed."""
+    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(split.select("key"), "key", "left_semi").checkpoint()
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    """Each pair once, the smaller doc_id first."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _select(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose doc_id (and further columns of ids) stands in the checkpointed table ids, or does not."""
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_DOCUMENTS else ids, ids.columns, how)

@@ -47,9 +47,15 @@ def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     passage = np.repeat(np.arange(len(starts)), lengths)
     kind = _KIND[raw]
     n = len(raw) - 3
-    pairs = np.bincount((passage * _KINDS + kind[:n]) * _KINDS + kind[1:n + 1], minlength=len(starts) * _KINDS**2)
+    # A text ends like a line; nothing is read across into the next one.
+    ends = np.cumsum(sizes) - 1
+    after = kind[1:n + 1].copy()
+    after[ends] = _KIND[10]
+    pairs = np.bincount((passage * _KINDS + kind[:n]) * _KINDS + after, minlength=len(starts) * _KINDS**2)
     wide = raw.astype(np.uint32)
     grams = (wide[:n] | wide[1:n + 1] << np.uint32(8) | wide[2:n + 2] << np.uint32(16) | wide[3:] << np.uint32(24)) * np.uint32(0x9E3779B1)
+    for back in range(3):
+        grams[np.maximum(ends - back, begins)] = 0
     used = np.zeros(len(starts) * _BUCKETS, bool)
     used[passage * _BUCKETS + (grams >> np.uint32(22))] = True
     # Distinct four-byte runs against those expected if all differed.
