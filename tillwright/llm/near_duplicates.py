@@ -66,7 +66,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
         # Another member of each list that still holds several components meets those of the other components.
         apart = _apart(shared, components)
         pivots = apart.groupBy("key").agg(F.min_by(F.struct(
-            F.col("doc_id").alias("a"), F.col("component").alias("own")), F.xxhash64("key", "doc_id", F.lit(turn))).alias("p"))
+            F.col("doc_id").alias("a"), F.col("component").alias("own")), F.xxhash64("doc_id", F.lit(turn))).alias("p"))
         found = _verified(_once(apart.join(pivots, "key").where("component <> p.own").select(
             F.col("p.a").alias("a"), F.col("doc_id").alias("b"))), sets, docs, shingle, similarity)
         if found.isEmpty():
