@@ -25,9 +25,7 @@ GOLDEN_CSV = """Invoice ID,Branch,City,Customer type,Gender,Product line,Unit pr
 100-00-0004,B,Southport,Normal,Male,Sports,0.01,101,12/30/2019,10:00,Cash,10,4.0
 """
 
-# Holidays of 2019 as month-day pairs.
-HOLIDAYS_2019 = ["0101", "0102", "0103", "0104", "0105", "0106", "0107", "0108", "0223", "0308", "0501",
-                 "0502", "0503", "0509", "0510", "0612", "1104"]
+HOLIDAYS = [D(2019, 1, 5), D(2019, 3, 8)]
 
 
 def _shoppers(spark):
@@ -36,8 +34,7 @@ def _shoppers(spark):
 
 
 def _holidays(spark):
-    rows = [(D(2019, int(md[:2]), int(md[2:])), "holiday") for md in HOLIDAYS_2019]
-    return spark.createDataFrame(rows, schemas.HOLIDAY)
+    return spark.createDataFrame([(day, "holiday") for day in HOLIDAYS], schemas.HOLIDAY)
 
 
 @pytest.fixture()

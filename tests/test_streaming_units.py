@@ -44,3 +44,21 @@ def test_state_from_earlier_batches_counts(spark):
     got = sorted((r["rid"], r["too_late"]) for r in flag_too_late(df, state).collect())
     assert got == _brute(rows, dt.date(2019, 3, 1))
     assert df.where(F.col("rid") > 0).count() == 2
+
+
+def test_copies_are_removed_in_any_arrival_order(spark, tmp_path):
+    """The newest day lands first; a copy of an old line comes days later."""
+    import datetime as dt
+
+    from tillwright.schemas import FEED_COLUMNS, RAW_FEED
+    from tillwright.streaming import feed
+
+    def line(number, day):
+        return tuple(dt.datetime(2020, 1, day) if f.name == "received_at" else f"{f.name}{number}" for f in RAW_FEED.fields)
+
+    landing = str(tmp_path / "landing")
+    for wave, rows in enumerate(([line(1, 20), line(1, 20), line(2, 20)], [line(3, 1), line(1, 20)], [line(3, 1), line(4, 9)])):
+        spark.createDataFrame(rows, RAW_FEED).write.parquet(f"{landing}/wave={wave}")
+        feed.dedup(feed.feed_stream(spark, landing), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    got = feed.read_deduplicated(spark, str(tmp_path / "out")).select(*FEED_COLUMNS)
+    assert got.count() == got.distinct().count() == 4

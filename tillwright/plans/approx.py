@@ -8,9 +8,7 @@ a Bernoulli sample for revenue.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,38 +41,16 @@ def approx_total_quantiles_by_line(invoices: DataFrame, products: DataFrame, pro
                     F.col("_q")[1].cast("decimal(18,4)").alias("p90_total")))
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for pdf in batches:
-            vc = pdf["product_id"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > counters:
-            cut = counts.iloc[counters]
-            counts = counts.iloc[:counters] - cut
-            counts = counts[counts > 0]
-        yield pd.DataFrame({"product_id": counts.index.astype("Int64"), "est": counts.values.astype("int64")})
-    return summarise
-
-
-def approx_top_products(invoices: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_top_products(invoices: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Products holding at least `share` of invoices, with estimated counts.
 
-    Each partition keeps a Misra-Gries summary of `counters` counters; summed
-    summaries underestimate any count by at most n / (counters + 1).  Products
-    are reported when their estimate reaches `share` minus that error, so every
-    true heavy hitter is reported and estimates stay within the error.
+    At most 1 / share products can hold that much, so twice as many are asked for; `tracked` items in the sketch keep
+    the error of a count far below the threshold.
     """
-    summaries = invoices.select("product_id").mapInPandas(_misra_gries(counters), "product_id long, est long")
-    merged = summaries.groupBy("product_id").agg(F.sum("est").alias("est_invoices"))
-    n = invoices.agg(F.count(F.lit(1)).alias("_n"))
-    slack = 1.0 / (counters + 1)
-    return (merged.crossJoin(F.broadcast(n))
-            .where(F.col("est_invoices") >= F.col("_n") * (share - slack))
-            .select("product_id", "est_invoices"))
+    top = F.expr(f"approx_top_k(product_id, {int(2 / share)}, {tracked})")
+    found = invoices.agg(top.alias("top"), F.count("*").alias("_n"))
+    return found.select(F.explode("top").alias("t"), "_n").where(F.col("t.count") >= F.col("_n") * share).select(
+        F.col("t.item").alias("product_id"), F.col("t.count").alias("est_invoices"))
 
 
 def approx_revenue_by_city_month(invoices: DataFrame, products: DataFrame, branches: DataFrame,

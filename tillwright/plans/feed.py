@@ -98,8 +98,8 @@ def feed_file_volume(raw: DataFrame) -> DataFrame:
                  (F.sum("_copies") - F.count(F.lit(1))).alias("exact_copies"),
                  F.min("received_at").alias("first_received"),
                  F.max("received_at").alias("last_received"),
-                 F.min(F.when(ok, F.col("date"))).alias("min_date"),
-                 F.max(F.when(ok, F.col("date"))).alias("max_date")))
+                 F.min("date").alias("min_date"),
+                 F.max("date").alias("max_date")))
 
 
 def duplicate_invoice_ids(raw: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -247,8 +247,7 @@ FEED_FILE_VOLUME_SQL = f"""
 SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE problem IS NULL) AS valid_lines,
        count(*) - count(DISTINCT raw_line) AS exact_copies,
        min(received_at) AS first_received, max(received_at) AS last_received,
-       min(date) FILTER (WHERE problem IS NULL) AS min_date,
-       max(date) FILTER (WHERE problem IS NULL) AS max_date
+       min(date) AS min_date, max(date) AS max_date
 FROM ({TYPED_FEED_SQL}) t
 GROUP BY source_file
 """

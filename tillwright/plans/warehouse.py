@@ -75,9 +75,10 @@ GRAINS = ("month", "day")
 
 
 def _partition_of(spec: TableSpec, grain: str) -> Column:
+    """Month or day key of a row's date; undated rows are kept under 0."""
     c = F.col(spec.date_col)
     day = c.cast("int") if spec.date_col == "date_id" else date_key(c)
-    return day if grain == "day" else (day / 100).cast("int")
+    return F.coalesce(day if grain == "day" else (day / 100).cast("int"), F.lit(0))
 
 
 def _key_of(d: dt.date, grain: str) -> int:

@@ -1,7 +1,7 @@
 """Headerless CSV staging and bulk load by column position.
 
 Text is quoted whenever it needs to be, so commas, quotes and newlines
-survive; an empty unquoted field is NULL and a quoted empty field is ''.
+survive, as do outer spaces and empty text; NULL is written as \\N.
 """
 
 from __future__ import annotations
@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _OPTIONS = {"header": "false", "sep": ",", "quote": '"', "escape": '"',
-            "nullValue": "", "emptyValue": '""', "quoteAll": "false",
-            "dateFormat": "yyyy-MM-dd", "multiLine": "true"}
+            "nullValue": "\\N", "quoteAll": "false", "dateFormat": "yyyy-MM-dd", "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_headerless_csv(df: DataFrame, path: str) -> None:
     """Write `df` as a folder of CSV parts, columns in order, no header."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def bulk_load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

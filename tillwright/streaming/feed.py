@@ -25,9 +25,6 @@ from tillwright.plans.feed import type_feed
 from tillwright.schemas import FEED_COLUMNS, RAW_FEED
 from tillwright.session import path_exists
 
-# Lines with the same received_at are exact copies or distinct lines of one
-# delivery; state for a line is kept this long after the newest arrival.
-DEDUP_HORIZON = "2 days"
 LATE_AFTER_DAYS = 30
 
 
@@ -48,18 +45,9 @@ def _batch_writer(out: str):
 def _run(writer) -> None:
     """Start a stream and wait for it to drain what is available.
 
-    Stateful operators keep as many state partitions as the session's shuffle
-    partitions when the query first starts, and the checkpoint pins that
-    number; it is set to the cluster's parallelism for the start only.
+    A stateful query keeps as many state partitions as `spark.sql.shuffle.partitions` says when it first starts.
     """
-    spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
-    try:
-        query: StreamingQuery = writer.start()
-    finally:
-        spark.conf.set(key, before)
+    query: StreamingQuery = writer.start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -91,17 +79,36 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 
 
 # -- exact re-delivery removal -------------------------------------------------------------
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Drop lines equal to an earlier line in all fifteen columns.
+_STORED = T.StructType([*RAW_FEED.fields, T.StructField("month", T.IntegerType()), T.StructField("batch", T.LongType())])
 
-    Copies share their received_at, so a watermark on it bounds the state
-    without ever dropping a distinct line.
+
+def new_lines(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """The lines of a batch that equal no earlier line in all fifteen columns, each once, added to the store.
+
+    Copies share their received_at, so lines are stored by arrival month and a batch is compared with its own
+    months only. Files may land in any order and at any time. A replayed batch ignores what it stored before.
     """
-    return stream.withWatermark("received_at", DEDUP_HORIZON).dropDuplicates(list(FEED_COLUMNS))
+    spark = batch.sparkSession
+    lines = batch.dropDuplicates(list(FEED_COLUMNS)).withColumn(
+        "month", F.coalesce(F.year("received_at") * 100 + F.month("received_at"), F.lit(0)))
+    if path_exists(spark, store):
+        months = [r["month"] for r in lines.select("month").distinct().collect()]
+        known = spark.read.schema(_STORED).parquet(store).where((F.col("batch") < batch_id) & F.col("month").isin(months))
+        known = known.select(*(F.col(c).alias(f"known_{c}") for c in FEED_COLUMNS))
+        same = F.lit(True)
+        for c in FEED_COLUMNS:
+            same &= F.col(c).eqNullSafe(F.col(f"known_{c}"))
+        lines = lines.join(known, same, "left_anti")
+    written = f"{store}/batch={batch_id}"
+    lines.repartitionByRange("month", "invoice_id").write.mode("overwrite").partitionBy("month").parquet(written)
+    return spark.read.schema(RAW_FEED).parquet(written).select(*FEED_COLUMNS)
 
 
 def dedup(stream: DataFrame, out: str, checkpoint: str) -> None:
-    _run(deduplicated(stream).writeStream.foreachBatch(_batch_writer(out))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new_lines(batch, batch_id, out)
+
+    _run(stream.writeStream.foreachBatch(store)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True))
 
 
@@ -183,7 +190,7 @@ def flag_too_late(lines: DataFrame, newest_before: DataFrame | None, late_after_
 def daily_revenue(stream: DataFrame, out: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid = type_feed(batch).where(F.col("problem").isNull())
+        valid = type_feed(new_lines(batch, batch_id, f"{out}/lines")).where(F.col("problem").isNull()).persist()
         progress = _read_batches(spark, f"{out}/progress", _PROGRESS).where(F.col("batch") < batch_id)
         state = progress.agg(F.max("max_date").alias("max_date"))
         flagged = flag_too_late(valid, state).persist()
@@ -200,8 +207,9 @@ def daily_revenue(stream: DataFrame, out: str, checkpoint: str) -> None:
         (flagged.agg(F.max("date").alias("max_date")).select(F.lit(batch_id).cast("bigint").alias("batch"), "max_date")
          .write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}"))
         flagged.unpersist()
+        valid.unpersist()
 
-    _run(deduplicated(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True))
 
 
