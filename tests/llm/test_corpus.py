@@ -55,8 +55,17 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 1 for i in range(1, 41)} | {100 + i: 100 for i in range(9)}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 3000])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    """Also where a group of copies, many of them too far apart to be linked, fills several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
     rows = []
+    rng = random.Random(5)
+    for c in range(120):
+        copy = words(77, 150)
+        for _ in range(rng.randrange(14)):
+            copy[rng.randrange(150)] = f"edit{rng.randrange(10**6)}"
+        rows.append((1000 + c, " ".join(copy), "en"))
     for g in range(6):
         base = words(g, 20 + 30 * g)
         for c in range(5):

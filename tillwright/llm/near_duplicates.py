@@ -22,9 +22,8 @@ from tillwright.session import checkpoint_root
 #: Hashes that a document retains, how many of them feed the inverted lists, and how many in a row make a key. Two sets
 #: at a similarity of 0.85 share no run of 3 among 40 with a probability of about 5e-9, at 0.8 of 4e-7.
 RETAINED, LISTED, RUN = 64, 40, 3
-#: Lists of up to so many members are compared in full. In longer ones, turn after turn, another member meets all those in
-#: other components, until a turn links nothing new.
-SHORT_LIST, MOST_TURNS = 32, 20
+#: A group is compared in blocks of about so many shingles (2 MB of hashes); each document counts for some more.
+BLOCK_SHINGLES, PER_DOCUMENT = 250_000, 50
 #: Up to so many documents (about 50 MB) a table of ids is broadcast to pick them; beyond, it is joined by shuffle.
 BROADCAST_DOCUMENTS = 1_000_000
 
@@ -38,10 +37,10 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     texts have an empty set and are linked with nothing. Rows that share a doc_id are one document. A row without
     doc_id is kept and has no component. Other columns are not read.
 
-    Equal sets are first folded into one representative, so groups of exact copies never meet in a list. Each list
-    links its members to its smallest one, then to others while that joins components, so a group of near copies costs
-    in proportion to its size. Short lists are compared in full. A document that is similar to a few members of a very
-    large group only, and shares no short list with them, can be left out of it.
+    Equal sets are first folded into one representative, so groups of exact copies never meet in a list. Lists with the
+    same smallest member make one group, whose members are all compared, in blocks of bounded size. Pairs never leave a
+    task, only the links that join components do. Most members of a large group are joined within their block; those
+    that are not then meet all other blocks.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -57,27 +56,18 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     lists = sets.mapInPandas(_list_keys, "key long, doc_id long, n int")
 
     heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1").drop("size")
-    shared = lists.join(heads, "key").checkpoint()
-    to_heads = shared.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _verified(to_heads, sets, docs, shingle, similarity)
-    components = connected_components(links)
-
-    for turn in range(MOST_TURNS):
-        # Another member of each list that still holds several components meets those of the other components.
-        apart = _apart(shared, components)
-        pivots = apart.groupBy("key").agg(F.min_by(F.struct(
-            F.col("doc_id").alias("a"), F.col("component").alias("own")), F.xxhash64("doc_id", F.lit(turn))).alias("p"))
-        found = _verified(_once(apart.join(pivots, "key").where("component <> p.own").select(
-            F.col("p.a").alias("a"), F.col("doc_id").alias("b"))), sets, docs, shingle, similarity)
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        components = connected_components(links)
-    apart = _apart(shared, components).join(shared.groupBy("key").count().where(F.col("count") <= SHORT_LIST), "key", "left_semi")
-    left, right = (apart.select("key", F.col("doc_id").alias(side), F.col("component").alias(f"component_{side}"))
-                   for side in ("a", "b"))
-    rest = left.join(right, "key").where("a < b and component_a <> component_b").select("a", "b")
-    links = links.unionByName(_verified(_once(rest), sets, docs, shingle, similarity))
+    groups = lists.join(heads, "key").select("head", "doc_id", "n").distinct().checkpoint()
+    blocks_of = groups.groupBy("head").agg(F.ceil(F.sum(F.col("n") + PER_DOCUMENT) / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    groups = groups.join(blocks_of, "head").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).checkpoint()
+    texts = _select(docs, groups.select("doc_id").distinct().checkpoint())
+
+    # The head stands in every block, so that the components of the blocks can meet.
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    within = groups.withColumn("part", F.explode(F.when(F.col("doc_id") == F.col("head"), every).otherwise(F.array("block"))))
+    links = _links(within.select("head", "part", "doc_id", F.col("doc_id").alias("component"), F.col("head").alias("largest"),
+                                 F.lit(True).alias("asks")), texts, shingle, similarity)
+    across = _across_blocks(groups.where("blocks > 1"), connected_components(links))
+    links = links.unionByName(_links(across, texts, shingle, similarity))
 
     components = connected_components(links.unionByName(same_set.select("a", "b")))
     return sketches.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles")).join(
@@ -119,17 +109,71 @@ def _runs(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """The lists whose members are in several components, with the component of each, checkpointed."""
-    placed = shared.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+def _across_blocks(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Members outside their group's largest component, in blocks, beside each block of the whole group."""
+    placed = groups.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return placed.join(split.select("key"), "key", "left_semi").checkpoint()
-
-
-def _once(pairs: DataFrame) -> DataFrame:
-    """Each pair once, the smaller doc_id first."""
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    largest = placed.groupBy("head", "component").count().groupBy("head").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"),
+        F.max("count").alias("most"))
+    placed = placed.join(largest.where("most < members"), "head").withColumn(
+        # As many blocks of asking members as their part of the group fills.
+        "askers", F.ceil(F.col("blocks") * (1 - F.col("most") / F.col("members"))).cast("int")).checkpoint()
+    pair = lambda asker, block: F.struct(asker.cast("int").alias("asker"), block.cast("int").alias("block"))
+    asking = placed.where("component <> largest").select("head", "doc_id", "component", "largest", F.lit(True).alias("asks"), F.explode(
+        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: pair(F.pmod(F.xxhash64("doc_id", F.lit(1)), "askers"), b))).alias("part"))
+    asked = placed.select("head", "doc_id", "component", "largest", F.lit(False).alias("asks"), F.explode(
+        F.transform(F.sequence(F.lit(0), F.col("askers") - 1), lambda a: pair(a, F.col("block")))).alias("part"))
+    return asking.unionByName(asked)
+
+
+def _links(parts: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Links (a, b) between members of each part of a group, fewer than it has members, checkpointed."""
+    return parts.join(texts, "doc_id").groupBy("head", "part").applyInPandas(
+        lambda rows: _join_components(rows, shingle, similarity), "a long, b long").distinct().checkpoint()
+
+
+def _join_components(rows: pd.DataFrame, shingle: int, similarity: float) -> pd.DataFrame:
+    """Compare each asking row with all others; return one similar pair for each two components that it joins.
+    Every member outside the largest component asks, here or in another part."""
+    sets = [distinct(s) for _, texts in blocks(rows["text"]) for s in shingles(texts, shingle)]
+    full = np.flatnonzero([len(s) > 0 for s in sets])
+    ids, components, asks = (rows[c].to_numpy()[full] for c in ("doc_id", "component", "asks"))
+    links = []
+    if len(np.unique(components)) > 1:
+        names, components = np.unique(components, return_inverse=True)
+        main = np.searchsorted(names, rows["largest"].iloc[0]) if rows["largest"].iloc[0] in names else -1
+        sizes = np.array([len(sets[i]) for i in full])
+        # Numbers in the order of the hashes, so the first ones of a set are its sketch.
+        values = np.unique(np.concatenate([sets[i] for i in full]), return_inverse=True)[1]
+        starts = np.cumsum(sizes) - sizes
+        kept = np.minimum(sizes, RETAINED)
+        sketch_starts = np.cumsum(kept) - kept
+        sketches = values[np.repeat(starts - sketch_starts, kept) + np.arange(kept.sum())]
+        # Up to its limit a sketch knows every member of its set.
+        limits = np.where(sizes > RETAINED, values[starts + kept - 1], len(values))
+        marks = np.zeros(len(values), np.uint8)
+        count = lambda found, at: np.add.reduceat(found, at, dtype=np.int64)
+        for i in np.flatnonzero(asks):
+            if components[i] == main:
+                continue  # The others ask for themselves.
+            sketch, whole = sketches[sketch_starts[i]:][:kept[i]], values[starts[i]:][:sizes[i]]
+            marks[sketch] = 1
+            shared = count(marks[sketches], sketch_starts)
+            union = count(sketches <= limits[i], sketch_starts) + np.searchsorted(sketch, limits, side="right") - shared
+            # Five standard deviations below the threshold.
+            least = similarity * union - 5 * np.sqrt(similarity * (1 - similarity) * union)
+            likely = (components != components[i]) & (shared >= least)
+            if likely.any():
+                marks[whole] = 1
+                shared = count(marks[values], starts)
+                similar = likely & (shared > 0) & (shared >= similarity * (sizes[i] + sizes - shared) - 1e-9)
+                others, first = np.unique(components[similar], return_index=True)
+                links += [(ids[i], ids[j]) for j in np.flatnonzero(similar)[first]]
+                joined = main if main in others else components[i]
+                components[np.isin(components, [*others, components[i]])] = joined
+            marks[whole] = 0
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def _select(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -141,25 +185,6 @@ def _involved(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough, checkpointed."""
-    pairs = pairs.checkpoint()
-    paired = _select(sets, _involved(pairs))
-
-    def sketch(side: str) -> DataFrame:
-        return paired.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                           F.col("retained").alias(f"sketch_{side}"))
-
-    estimated = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
-    shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    # Five standard deviations below the threshold.
-    least = similarity - 5 * F.sqrt(F.lit(similarity * (1 - similarity)) / F.size(union))
-    likely = estimated.where((F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * similarity)
-                             & (shared >= least * F.size(union))).select("a", "b").checkpoint()
-    return exactly_similar(likely, docs, shingle, similarity)
-
-
 def exactly_similar(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """The pairs (a, b) of doc_ids whose full sets of shingles have at least this Jaccard similarity."""
     texts = _select(docs.select("doc_id", "text"), _involved(pairs)).checkpoint()
