@@ -15,11 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import schemas
 from tillwright.functions.calendar import month_key
+from tillwright.functions.parsing import parse_mdy_date
 from tillwright.plans import normalize, star
+from tillwright.plans.feed import distinct_lines, type_feed
 from tillwright.plans.mart import MART_SALES_SQL, mart_rows
 from tillwright.plans.star import FACT_FULL_SQL
-from tillwright.plans.warehouse import Warehouse
+from tillwright.plans.warehouse import TABLES, Warehouse
 from tillwright.settings import CALENDAR_END, CALENDAR_START, DEFAULT_CUSTOMERS, STATUS_OK
 
 
@@ -158,9 +161,12 @@ def refresh_mart(wh: Warehouse, lo: dt.date, hi: dt.date, months: list[int] | No
     fact = wh.read_window("dds_fact.invoice", lo, hi)
     if months is not None:
         fact = fact.where((F.col("date_id") / 100).cast("int").isin(months))
-    rows = mart_rows(fact, wh.read("dds_dim.branch"), wh.read("dds_dim.customer"), wh.read("dds_dim.product"),
+    wh.upsert("data_mart.sales", _mart_of(wh, fact, lo, hi))
+
+
+def _mart_of(wh: Warehouse, fact: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    return mart_rows(fact, wh.read("dds_dim.branch"), wh.read("dds_dim.customer"), wh.read("dds_dim.product"),
                      wh.read("dds_dim.date"), lo, hi)
-    wh.upsert("data_mart.sales", rows)
 
 
 def fact_load(wh: Warehouse, initial: str = "0", date_start: dt.date | None = None,
@@ -170,7 +176,9 @@ def fact_load(wh: Warehouse, initial: str = "0", date_start: dt.date | None = No
 
     A range load's end date also moves the high-water mark used by later
     incremental loads, even for a past or future window.  Exactly one date is
-    an error raised before anything is written.
+    an error raised before anything is written.  The rows of fact and mart are
+    both computed and stored aside before either table changes, so an error in
+    them leaves both as they were.
     """
     if initial != "1" and (date_start is None) != (date_end is None):
         raise ValueError("a range load needs both date_start and date_end")
@@ -198,14 +206,16 @@ def fact_load(wh: Warehouse, initial: str = "0", date_start: dt.date | None = No
         if problem:
             raise LoadCheckFailed(problem)
         count = rows.count()
-        fact = star.fact_rows(rows, wh.read("nds.product"))
+        fact = schemas.conform(star.fact_rows(rows, wh.read("nds.product")), TABLES["dds_fact.invoice"].schema).checkpoint()
+        dated = start is not None and end is not None and start <= end
+        mart = _mart_of(wh, fact, start, end).checkpoint() if dated else None
         if mode == "full":
             wh.overwrite("dds_fact.invoice", fact)
         else:
             wh.upsert("dds_fact.invoice", fact)
         step("fact")
-        if start is not None and end is not None and start <= end:
-            refresh_mart(wh, start, end)
+        if mart is not None:
+            wh.upsert("data_mart.sales", mart)
         step("mart")
         wh.audit(start, end, STATUS_OK, today)
         return LoadRun(mode, start, end, STATUS_OK, count)
@@ -274,27 +284,48 @@ def backfill_by_month(wh: Warehouse, today: dt.date | None = None) -> list[LoadR
     return runs
 
 
+def hold_back(raw: DataFrame) -> DataFrame:
+    """Feed lines with `reason`, NULL unless a later layer must refuse them: 'wide_branch' (the branch dimension holds
+    one-letter names) or 'outside_calendar'."""
+    date = parse_mdy_date(F.col("date"))
+    return raw.withColumn("reason", F.when(F.length(F.rtrim("branch")) > 1, "wide_branch").when(
+        ~date.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)), "outside_calendar"))
+
+
 def warehouse_run(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -> DataFrame:
-    """Raw feed to entities, invoices, dimensions, calendar, fact, mart and audit, in order."""
-    spark = wh.spark
+    """Raw feed to entities, invoices, dimensions, calendar, fact, mart and audit, in order.
+
+    Lines that the dimensions or the fact would refuse are quarantined first. The run ends at the first step that
+    fails. While the fact table is empty, all invoices are loaded, whatever the audit log says.
+    """
     wh.init()
     steps = []
-    entities = load_entities(wh, raw)
-    steps.append(("entities", int(entities.agg(F.sum("rows_added")).first()[0] or 0), STATUS_OK))
-    new = load_invoices(wh, raw, today)
-    steps.append(("invoices", new.count(), STATUS_OK))
-    dims = dim_load(wh, today)
-    written = all(r["written"] for r in dims.collect())
-    steps.append(("dimensions", int(dims.agg(F.sum("rows_built")).first()[0] or 0),
-                  STATUS_OK if written else "dimension checks failed"))
-    write_calendar(wh)
-    steps.append(("calendar", wh.read("dds_dim.date").count(), STATUS_OK))
-    run = fact_load(wh, "0", today=today)
-    steps.append((f"fact_{run.mode}", run.fact_rows, run.status))
-    steps.append(("mart", wh.read("data_mart.sales").count(), run.status))
-    return spark.createDataFrame(steps, "step string, rows bigint, status string")
-
 
+    def done(step: str, rows: int | None, status: str = STATUS_OK) -> bool:
+        steps.append((step, int(rows or 0), status))
+        return status == STATUS_OK
+
+    def run() -> None:
+        checked = hold_back(raw)
+        held = type_feed(distinct_lines(checked.where("reason is not null"))).checkpoint()
+        _quarantine(wh, held, today)
+        done("held_back", held.count())
+        lines = checked.where("reason is null").drop("reason")
+        done("entities", load_entities(wh, lines).agg(F.sum("rows_added")).first()[0])
+        before = wh.read("nds.invoice").count()
+        load_invoices(wh, lines, today)
+        done("invoices", wh.read("nds.invoice").count() - before)
+        dims = dim_load(wh, today).agg(F.sum("rows_built").alias("rows"), F.min("written").alias("written")).first()
+        if not done("dimensions", dims["rows"], STATUS_OK if dims["written"] else "dimension checks failed"):
+            return
+        write_calendar(wh)
+        done("calendar", wh.read("dds_dim.date").count())
+        load = fact_load(wh, "1" if wh.read("dds_fact.invoice").isEmpty() else "0", today=today)
+        if done(f"fact_{load.mode}", load.fact_rows, load.status):
+            done("mart", wh.read("data_mart.sales").count())
+
+    run()
+    return wh.spark.createDataFrame(steps, "step string, rows bigint, status string")
 
 
 # ----------------------------------------------------------------------------
