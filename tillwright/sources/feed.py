@@ -24,11 +24,13 @@ def read_feed_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
     Columns are addressed by normalised header, so case and spacing of the
     delivered header do not matter; columns outside the feed are ignored and
-    missing ones read as empty.  Ingestion metadata comes from each file's
+    missing ones read as empty.  Files read together must have the same columns
+    in the same order; others are refused with an error.  Ingestion metadata comes from each file's
     name and modification time.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False).option("sep", sep)
-           .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(path))
+           .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
+           .option("enforceSchema", False).csv(path))
     named = raw.toDF(*[normalize_header(h) for h in raw.columns])
     cols = [F.col(c) if c in named.columns else F.lit("").alias(c) for c in FEED_TEXT_COLUMNS]
     return named.select(*cols,
