@@ -23,9 +23,10 @@ STATES = 8
 #: A word is frequent if it makes up at least one in so many training tokens, so there are no more frequent words.
 FREQUENT = 500_000
 CLASSES = 1024
-#: Documents whose expected counts train states and emissions, about; chosen by a hash of their text.
-TRAINING_DOCUMENTS = 6_000
-ROUNDS = 12
+#: The first rounds of training find a good start on about so many documents, chosen by a hash of their text; the last
+#: one counts over all training documents.
+STARTING_DOCUMENTS = 6_000
+STARTING_ROUNDS = 12
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -178,7 +179,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) -> States:
-    """Baum-Welch on a sample of whole documents, from a seeded start with states that tend to stay."""
+    """Baum-Welch from a seeded start with states that tend to stay: rounds on a sample, then one on all documents."""
     rng = np.random.default_rng(7)
     overall = (known + 0.5) / (known + 0.5).sum()
     emits = overall[:, None] * rng.uniform(0.5, 1.5, (symbols.size, STATES))
@@ -194,10 +195,11 @@ def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) ->
         for batch in batches:
             yield pd.DataFrame({"symbols": [symbols.of(t) for t in batch["text"]]})
 
-    part = min(1.0, TRAINING_DOCUMENTS / size)
+    part = min(1.0, STARTING_DOCUMENTS / size)
+    everything = learned.select("text").mapInPandas(encode, "symbols array<int>")
     sample = learned.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= part * (1 << 30)).select("text").mapInPandas(
         encode, "symbols array<int>").repartition(max(8, spark.sparkContext.defaultParallelism)).checkpoint()
-    for _ in range(ROUNDS):
+    for documents in [sample] * STARTING_ROUNDS + [everything]:
         now = spark.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,13 +215,15 @@ def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) ->
                         total = found if total is None else total + found
                         texts, held = [], 0
             if total is not None:
-                yield pd.DataFrame({"row": np.arange(len(total)), "n": list(total)})
+                seen = np.flatnonzero(total.any(axis=1))
+                yield pd.DataFrame({"row": seen, "n": list(total[seen])})
 
-        sums = sample.mapInPandas(count, "row int, n array<double>").groupBy("row").agg(
-            F.array(*(F.sum(F.col("n")[j]) for j in range(STATES))).alias("n")).toPandas().sort_values("row")
+        sums = documents.mapInPandas(count, "row int, n array<double>").groupBy("row").agg(
+            F.array(*(F.sum(F.col("n")[j]) for j in range(STATES))).alias("n")).toPandas()
         if sums.empty:
-            break
-        n = np.stack(sums["n"])
+            continue
+        n = np.zeros((1 + STATES + symbols.size, STATES))
+        n[sums["row"]] = np.stack(sums["n"])
         start, moves, emits = n[0], n[1:STATES + 1], n[STATES + 1:]
         # Smoothing towards the corpus keeps every symbol possible in every state.
         emits = emits + overall[:, None] * (0.05 * emits.sum(axis=0) + 1)
