@@ -8,11 +8,13 @@ scaled forward recursion gives the exact likelihood of a whole text.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,11 @@ CLASSES = 1024
 #: one counts over all training documents.
 STARTING_DOCUMENTS = 6_000
 STARTING_ROUNDS = 12
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def words_of(text: str) -> list[bytes]:
+    """Words between ASCII white space, A-Z lower-cased."""
+    return text.encode("utf-8", "surrogatepass").lower().split()
 
 
 class Symbols(dict):
@@ -42,7 +48,7 @@ class Symbols(dict):
         return self.first_class + zlib.crc32(word[-3:]) % CLASSES
 
     def of(self, text: str) -> np.ndarray:
-        words = text.encode("utf-8", "surrogatepass").lower().split()
+        words = words_of(text)
         return np.fromiter((self[w] for w in words), np.int32, len(words))
 
 
@@ -106,9 +112,12 @@ def expected_counts(model: States, texts: list[np.ndarray]) -> States:
     return States(forward[:alive[0]].sum(axis=0), moves * model.moves, emits)
 
 
-def tokens(text: Column | str) -> Column:
-    """Words between ASCII white space, A-Z lower-cased."""
-    return F.filter(F.split(F.translate(text, _UPPER, _LOWER), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        counts = Counter()
+        for _, texts in blocks(batch["text"]):
+            counts.update(words_of("\n".join(texts)))
+        yield pd.DataFrame({"word": list(counts), "c": list(counts.values())})
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -125,14 +134,14 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     checkpoint_root(spark)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learned = docs.where("training")
-    counts = learned.select(F.explode(tokens("text")).alias("word")).groupBy("word").agg(F.count("*").alias("c")).checkpoint()
+    counts = learned.select("text").mapInPandas(_count_words, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c")).checkpoint()
     ends = learned.count()
     total, kinds = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     total, kinds = total + ends, kinds + (ends > 0)
     rare = F.col("c") * FREQUENT < total
     frequent = counts.where(~rare).orderBy("word").toPandas()
-    symbols = Symbols([w.encode("utf-8", "surrogatepass") for w in frequent["word"]])
-    of_class = F.pmod(F.crc32(F.substring(F.col("word").cast("binary"), -3, 3)), F.lit(CLASSES)).cast("int")
+    symbols = Symbols([bytes(w) for w in frequent["word"]])
+    of_class = F.pmod(F.crc32(F.substring("word", -3, 3)), F.lit(CLASSES)).cast("int")
     classes = np.zeros((2, CLASSES))
     for r in counts.where(rare).groupBy(of_class.alias("k")).agg(F.sum("c"), F.count("*")).collect():
         classes[:, r[0]] = r[1:]
@@ -140,12 +149,12 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     model = _fit(learned, ends, symbols, known)
 
     unigram = np.log10((known + 0.5) / (total + 0.5 * (kinds + 1)))
-    shared = spark.sparkContext.broadcast((symbols.first_class, frequent["word"].tolist(), model, unigram, ends > 0))
+    shared = spark.sparkContext.broadcast((symbols.first_class, list(symbols), model, unigram, ends > 0))
 
     @F.pandas_udf("n_tokens long, n_rare long, base double, states double")
     def of_text(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         first_class, words, model, unigram, ended = shared.value
-        symbols = Symbols([w.encode("utf-8", "surrogatepass") for w in words])
+        symbols = Symbols(words)
         for part in parts:
             texts = [symbols.of(t) for _, block in blocks(part) for t in block]
             common = [t[t < first_class] for t in texts]
@@ -156,9 +165,18 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
     whole = docs.select("doc_id", "training", F.xxhash64("text").alias("copy"), of_text("text").alias("t")).select(
         "doc_id", "training", "copy", "t.*")
-    listed = F.broadcast(counts.where(~rare).select("word"))
-    others = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.explode(tokens("text")).alias("word")).join(
-        listed, "word", "left_anti")
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = frozenset(shared.value[1])
+        for batch in batches:
+            for first, texts in blocks(batch["text"].to_pylist(), 1_000_000):
+                found = [[w for w in words_of(t) if w not in frequent] for t in texts]
+                rows = pa.array(np.repeat(np.arange(first, first + len(texts)), [len(f) for f in found]))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["copy"].take(rows), pa.array(
+                    [w for f in found for w in f], pa.binary())], ["doc_id", "copy", "word"])
+
+    others = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        rare_words, docs.select("doc_id", F.lit(0).cast("long").alias("copy"), F.lit(b"").alias("word")).schema)
     in_class = F.array(*(F.lit(float(x)) for x in np.log10(classes[0] + 0.5 * (classes[1] + 1))))
     seen = F.coalesce("c", F.lit(0))
     summed = others.join(counts.where(rare), "word", "left").select(
@@ -206,7 +224,8 @@ def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) ->
             total = None
             for batch in batches:
                 texts, held = [], 0
-                for i, text in enumerate(batch["symbols"]):
+                # Texts of about the same length advance together.
+                for i, text in enumerate(sorted(batch["symbols"], key=len)):
                     texts.append(np.asarray(text))
                     held += len(text)
                     if held > 300_000 or i == len(batch) - 1:
