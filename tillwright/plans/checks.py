@@ -83,8 +83,8 @@ def load_watermark(load_log: DataFrame, invoices: DataFrame) -> DataFrame:
     bounds = invoices.agg(F.min("date").alias("_lo"), F.max("date").alias("window_end"))
     win = (hw.crossJoin(bounds)
            .withColumn("window_start", F.coalesce("watermark", "_lo")))
-    pending = (invoices.select("date").crossJoin(F.broadcast(win.select("window_start", "window_end")))
-               .where(F.col("date").between(F.col("window_start"), F.col("window_end")))
+    start, end = win.select("window_start", "window_end").first()  # As literals they reach the scan.
+    pending = (invoices.where(F.col("date").between(F.lit(start), F.lit(end)))
                .agg(F.count(F.lit(1)).alias("pending_invoices")))
     return win.crossJoin(pending).select("watermark", "window_start", "window_end", "pending_invoices")
 

@@ -75,10 +75,13 @@ def _with_line(df, products, product_lines):
 
 
 def gross_margin_by_line_month(invoices, products, product_lines):
-    s = _with_line(sales(invoices, products), products, product_lines)
-    per = (s.groupBy("product_line_name", month_text(F.col("date")).alias("month"))
-           .agg(F.sum("cogs").alias("cogs"), F.sum("total").alias("revenue"),
-                F.sum("gross_income").alias("gross_income")))
+    """Sums per product come before the line names, so a hot product meets one join only, which Spark can split."""
+    per_product = (sales(invoices, products).groupBy("product_id", month_text(F.col("date")).alias("month"))
+                   .agg(F.sum("cogs").alias("cogs"), F.sum("total").alias("revenue"),
+                        F.sum("gross_income").alias("gross_income")))
+    types = dict(per_product.dtypes)
+    per = (_with_line(per_product, products, product_lines).groupBy("product_line_name", "month")
+           .agg(*(F.sum(c).cast(types[c]).alias(c) for c in ("cogs", "revenue", "gross_income"))))
     return per.withColumn("income_ratio", _ratio(F.col("gross_income"), F.col("revenue")))
 
 
@@ -152,10 +155,10 @@ def rating_by_product_line(invoices, products, product_lines):
 
 
 def top_products_by_revenue(invoices, products, product_lines, k: int = 10):
-    s = _with_line(sales(invoices, products), products, product_lines)
-    per = (s.groupBy("product_line_name", "product_id")
-           .agg(F.count(F.lit(1)).alias("invoices"), F.sum("quantity").cast("bigint").alias("quantity"),
-                F.sum("total").alias("revenue")))
+    per_product = (sales(invoices, products).groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("invoices"), F.sum("quantity").cast("bigint").alias("quantity"),
+                        F.sum("total").alias("revenue")))
+    per = _with_line(per_product, products, product_lines)
     w = Window.partitionBy("product_line_name").orderBy(F.desc_nulls_last("revenue"), "product_id")
     return (per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("product_line_name", "rank", "product_id", "invoices", "quantity", "revenue"))
