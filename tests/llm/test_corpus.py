@@ -205,3 +205,13 @@ def test_benchmark_passages_also_paraphrased(spark):
     got = decontamination.find_benchmark_passages(docs, benchmark)
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(40, 7), (41, 3)}
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_passages_that_many_documents_hold(spark):
+    """Every third document leaks the same passage, and others leak short ones once, all between unrelated words."""
+    items = [" ".join(words(2000 + i, 16 + i)) for i in range(40)]
+    own = [words(5000 + i, 120) for i in range(300)]
+    held = {i: 1 if i % 3 == 0 else i % 40 for i in range(300) if i % 3 == 0 or i % 7 == 0}
+    docs = [(i, " ".join(w[:50 + i % 12] + ([items[held[i]]] if i in held else []) + w[50 + i % 12:]), None) for i, w in enumerate(own)]
+    got = decontamination.find_benchmark_passages(documents(spark, docs), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == set(held.items())

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm.texts import blocks, word_hashes
@@ -20,7 +20,9 @@ from tillwright.llm.texts import blocks, word_hashes
 RANK, OVERSAMPLING, POWERS = 64, 16, 2
 #: A window spans so many steps of so many words; the next begins one step later.
 STEP, STEPS = 12, 4
-COSINE = 0.92
+#: Steps of a narrower window, in which a short passage is not outweighed by the words around it.
+NARROW = 2
+COSINE = 0.7
 #: Part of a passage's words, and of its answer's, that a document has to hold in order.
 COVERED, ANSWERED = 0.6, 0.5
 #: Benchmark passages that are searched for at once; larger benchmarks take further rounds over the documents.
@@ -52,33 +54,11 @@ class Index:
     vocabulary: Vocabulary
     terms: np.ndarray       # latent vector of each word, weighted by its rarity; the last is zero
     passages: np.ndarray    # latent unit vectors
-    words: list[np.ndarray]
+    words: list[np.ndarray]  # places of each passage's words in the vocabulary
     answers: list[int]      # words of the last sentence
     item_ids: np.ndarray
 
 
-def _document_counts(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
-    """In how many documents each word occurs, over all of them, and their number."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = shared.value
-        total = np.zeros(vocabulary.size + 1, np.int64)
-        for batch in batches:
-            for _, texts in blocks(batch["text"]):
-                words, offsets = word_hashes(texts)
-                seen = np.zeros((len(texts), len(total)), bool)
-                seen[np.repeat(np.arange(len(texts)), np.diff(offsets)), vocabulary.places(words)] = True
-                total += seen.sum(axis=0)
-                total[-1] += len(texts) - seen[:, -1].sum()
-        yield pd.DataFrame({"term": np.arange(len(total)), "n": total})
-
-    found = docs.select("text").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(vocabulary.size + 1, np.int64)
-    counts[found["term"]] = found["n"]
-    return counts[:-1], int(counts[-1])
-
-
 def _right_vectors(passages: DataFrame, terms: int) -> np.ndarray:
     """The leading right singular vectors of the sparse rows (places, weights), by random projection and power
     iterations: each sums weight times projected row over Spark partitions."""
@@ -104,26 +84,29 @@ def _right_vectors(passages: DataFrame, terms: int) -> np.ndarray:
     return basis[:, :RANK] * (sizes[:RANK] > 1e-9)
 
 
-def build_index(docs: DataFrame, benchmark: pd.DataFrame) -> Index | None:
-    """Index one block of benchmark rows (item_id, text); rarity comes from all documents. None without words."""
-    spark = docs.sparkSession
+def build_index(spark: SparkSession, benchmark: pd.DataFrame) -> Index | None:
+    """Index one block of benchmark rows (item_id, text). None without words.
+
+    Rarity is counted over the passages: over the documents, a passage that many of them hold would make its own words
+    common, and its neighbours in a window would outweigh it.
+    """
     texts = [t if isinstance(t, str) else "" for t in benchmark["text"]]
     hashes, offsets = word_hashes(texts)
     if not len(hashes):
         return None
     vocabulary = Vocabulary(hashes)
-    counts, size = _document_counts(docs, vocabulary)
-    rarity = np.log((size + 1) / (counts + 1)) + 0.01
-    words = np.split(hashes, offsets[1:-1])
+    words = np.split(vocabulary.places(hashes), offsets[1:-1])
+    counts = np.bincount(np.concatenate([np.unique(w) for w in words]), minlength=vocabulary.size)
+    rarity = np.log((len(words) + 1) / (counts + 1)) + 0.01
     rows = []
     for passage in words:
-        places, n = np.unique(vocabulary.places(passage), return_counts=True)
+        places, n = np.unique(passage, return_counts=True)
         weights = n * rarity[places]
         rows.append((places.tolist(), (weights / max(1e-9, np.linalg.norm(weights))).tolist()))
     matrix = spark.createDataFrame(rows, "places array<int>, weights array<double>")
     # Squared rarity keeps frequent words from making unrelated passages look alike.
     terms = np.vstack([_right_vectors(matrix, vocabulary.size) * rarity[:, None]**2, np.zeros(min(RANK, vocabulary.size))])
-    vectors = np.stack([terms[vocabulary.places(w)].sum(axis=0) for w in words])
+    vectors = np.stack([terms[w].sum(axis=0) for w in words])
     vectors /= np.maximum(1e-9, np.linalg.norm(vectors, axis=1, keepdims=True))
     answers = [len([s for s in t.rstrip(" .!?\n").replace("?", ".").replace("!", ".").split(".")][-1].split()) for t in texts]
     return Index(vocabulary, terms.astype(np.float32), vectors.astype(np.float32), words, answers, benchmark["item_id"].to_numpy())
@@ -144,7 +127,8 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
 
 def _search(index: Index, texts: list[str]) -> Iterator[tuple[int, int, float, float, int]]:
     """(text, passage, cosine, covered, first word) for each window close to a passage that holds it."""
-    words, offsets = word_hashes(texts)
+    hashes, offsets = word_hashes(texts)
+    words = index.vocabulary.places(hashes)
     sizes = np.diff(offsets)
     steps = (sizes + STEP - 1) // STEP
     if not steps.sum():
@@ -154,23 +138,31 @@ def _search(index: Index, texts: list[str]) -> Iterator[tuple[int, int, float, f
     starts = offsets[text] + within * STEP
     padded = np.full(len(text) * STEP, index.vocabulary.size)
     first_steps = np.cumsum(steps) - steps
-    padded[np.arange(len(words)) + np.repeat(first_steps * STEP - offsets[:-1], sizes)] = index.vocabulary.places(words)
+    padded[np.arange(len(words)) + np.repeat(first_steps * STEP - offsets[:-1], sizes)] = words
     sums = np.zeros((len(text), index.terms.shape[1]), np.float32)
     vectors = np.empty_like(sums)
     for column in np.ascontiguousarray(padded.reshape(-1, STEP).T):
         sums += np.take(index.terms, column, axis=0, out=vectors, mode="clip")
     windows = sums.copy()
+    close = np.zeros((len(text), len(index.words)), np.float32)
+    short = np.array([len(w) <= (NARROW + 1) * STEP for w in index.words])
     for i in range(1, STEPS):
         same = text[i:] == text[:-i]
         windows[:-i][same] += sums[i:][same]
-    windows /= np.maximum(1e-9, np.linalg.norm(windows, axis=1, keepdims=True))
-    close = windows @ index.passages.T
+        if i + 1 in (NARROW, STEPS):
+            compared = short if i + 1 == NARROW else slice(None)
+            lengths = np.maximum(1e-9, np.linalg.norm(windows, axis=1, keepdims=True))
+            close[:, compared] = np.maximum(close[:, compared], windows / lengths @ index.passages[compared].T)
+    held = np.zeros(index.vocabulary.size + 1, bool)
     for w, p in np.argwhere(close >= COSINE):
         passage = index.words[p]
         # A longer passage reaches beyond the window, and either may begin a step early.
         begin = max(offsets[text[w]], starts[w] - STEP)
         region = words[begin:min(offsets[text[w] + 1], begin + max(STEP * (STEPS + 2), len(passage) + 2 * STEP))]
-        if np.isin(passage, region).sum() < COVERED * len(passage):
+        held[region] = True
+        common = np.count_nonzero(held[passage])
+        held[region] = False
+        if common < COVERED * len(passage):
             continue
         shared = common_subsequence(passage, region) / len(passage)
         if shared >= COVERED:
@@ -192,7 +184,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, covered double, cosine double, first_word int")
     for part in range(number):
         rows = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(number)) == part)
-        index = build_index(docs, rows.toPandas().sort_values(["item_id", "text"]))
+        index = build_index(docs.sparkSession, rows.toPandas().sort_values(["item_id", "text"]))
         if index is not None:
             found = found.unionByName(_matches(docs, index)) if part else _matches(docs, index)
     return found
