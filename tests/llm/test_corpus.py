@@ -17,6 +17,7 @@ from tillwright.llm import (
     mixing,
     near_duplicates,
     quality,
+    queries,
     secret_scan,
     texts,
     url_filter,
@@ -139,6 +140,33 @@ def test_fingerprints_and_neighbours(spark):
     assert groups[60] == groups[61] == groups[62] == 60 and groups[3] == 3 and 91 not in groups
 
 
+def test_similar_documents_of_one_template_equal_brute_force(spark, tmp_path):
+    """Variants of a template are too far apart to be linked, each has near copies, and short texts differ in front."""
+    rng = random.Random(3)
+    template, rows = words(50, 150), []
+    for v in range(80):
+        variant = list(template)
+        for _ in range(9):
+            variant[rng.randrange(150)] = f"variant{v}"
+        for c in range(5):
+            copy = list(variant)
+            copy[rng.randrange(150)] = f"copy{c}"
+            rows.append((rng.randrange(10**9), " ".join(copy), None))
+    for i in range(20):
+        short = " ".join(words(700 + i, 10))
+        rows += [(10**9 + 2 * i, short, None), (10**9 + 2 * i + 1, "first " + short, None)]
+    documents(spark, rows + ODD).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.component_id for r in queries.document_fingerprints(spark, str(tmp_path)).collect()}
+    sets = {i: shingle_set(t, 5) for i, t, _ in rows}
+    group = {i: i for i in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {i: new if g == old else g for i, g in group.items()}
+    assert len(set(group.values())) > 20
+    assert got == group | {i: i for i, _, _ in ODD}
+
+
 def test_url_rules_then_model(spark):
     pages = spark.createDataFrame([(1, "http://A.example.org/es/1?x"), (2, "https://x.com/de"), (3, "http://casino-bonus.net/win"), (4, None), (5, "no url"), (6, "http://blog.garden.net/en/5")],
                                   "page_id long, url string")

@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.components import connected_components
-from tillwright.llm.near_duplicates import exactly_similar
-from tillwright.llm.texts import blocks, word_hashes
+from tillwright.llm.near_duplicates import similar_components
+from tillwright.llm.texts import blocks, distinct, mix, shingles, word_hashes
+from tillwright.session import checkpoint_root
 
 SHINGLE = 5
 PERMUTATIONS = 64
@@ -41,9 +42,15 @@ def signatures(texts: list[str]) -> np.ndarray:
         runs[i:] = runs[i:] * np.uint64(0x9E3779B97F4A7C15) + np.where(place[i:] >= i, words[:-i], np.uint64(i))
         runs[:i] = runs[:i] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i)
     runs ^= runs >> np.uint64(31)
-    firsts = offsets[full]
+    out[full] = _minima(runs, offsets[full])
+    return out
+
+
+def _minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """uint32[start, permutation]: the smallest value of each permutation from each start to the next."""
+    out = np.empty((len(starts), PERMUTATIONS), np.uint32)
     for p in range(PERMUTATIONS):
-        out[full, p] = np.minimum.reduceat(((runs * _A[p] + _B[p]) >> np.uint64(32)).astype(np.uint32), firsts)
+        out[:, p] = np.minimum.reduceat(((values * _A[p] + _B[p]) >> np.uint64(32)).astype(np.uint32), starts)
     return out
 
 
@@ -70,25 +77,46 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def similar_documents(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, component_id) of every row of docs (doc_id, text, ...) that has words and a doc_id.
+    """(doc_id, component_id) of every doc_id of docs (doc_id, text, ...) that has words.
 
-    Documents are linked if a band of their signatures is equal and the exact Jaccard similarity of their sets of
-    five-word shingles is at least `similarity`. Within a band, every document is compared with the smallest
-    doc_id that has the same band, so a group of copies costs in proportion to its size.
+    Documents are linked if a band of their MinHash signatures is equal and the exact Jaccard similarity of their sets
+    of five-word shingles is at least `similarity`. All documents of a band are compared, in blocks of bounded size.
     """
+    checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    empty = "f" * 8 * PERMUTATIONS
-    marked = docs.select("doc_id", fingerprint("text").alias("print")).where(F.col("print") != empty)
-    width = 8 * BAND
-    bands = marked.select("doc_id", F.explode(F.array(*(
-        F.concat(F.lit(f"{i}:"), F.substring("print", i * width + 1, width)) for i in range(PERMUTATIONS // BAND)))).alias("band")).checkpoint()
-    heads = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.join(heads, "band").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    components = connected_components(exactly_similar(pairs, docs, SHINGLE, similarity))
-    return bands.select("doc_id").distinct().join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    sketches = docs.mapInPandas(_banded, "doc_id long, n_shingles int, digest binary, bands array<long>").checkpoint()
+    components = similar_components(docs, sketches, lambda sets: sets.select(
+        F.explode("bands").alias("key"), "doc_id", F.col("n_shingles").alias("n")), SHINGLE, similarity)
+    return sketches.where("n_shingles > 0").select("doc_id").distinct().join(
+        components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Size and digest of each document's set of shingles, and a key for each band of the set's signature.
+
+    Only shingles within the text count here, as in the exact similarity: those that reach back before it would keep
+    short texts with different first words apart.
+    """
+    for batch in batches:
+        sizes, digests, bands = [], [], []
+        for _, texts in blocks(batch["text"]):
+            sets = [distinct(s) for s in shingles(texts, SHINGLE)]
+            here = np.array([len(s) for s in sets])
+            full = np.flatnonzero(here)
+            keys = np.zeros((len(sets), PERMUTATIONS // BAND), np.uint64)
+            if len(full):
+                found = _minima(np.concatenate(sets).view(np.uint64), (np.cumsum(here) - here)[full]).astype(np.uint64)
+                held = np.broadcast_to(np.arange(PERMUTATIONS // BAND, dtype=np.uint64), (len(full), PERMUTATIONS // BAND))
+                for i in range(BAND):
+                    held = mix(held * np.uint64(0x9E3779B97F4A7C15) + found[:, i::BAND])
+                keys[full] = held
+            sizes += here.tolist()
+            digests += [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+            bands += list(keys.view(np.int64))
+        yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_shingles": sizes, "digest": digests, "bands": bands})
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text) for docs (doc_id, text, ...): the text of the document next in descending doc_id
     order, and after the last one that of the first. Rows that share a doc_id follow one another by text; those

@@ -7,7 +7,7 @@ estimates how much, and the exact Jaccard similarity of the full sets decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,24 +36,39 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     what stands between ASCII white space. A text of fewer words than a shingle is one shingle. Null, empty and blank
     texts have an empty set and are linked with nothing. Rows that share a doc_id are one document. A row without
     doc_id is kept and has no component. Other columns are not read.
-
-    Equal sets are first folded into one representative, so groups of exact copies never meet in a list. Lists with the
-    same smallest member make one group, whose members are all compared, in blocks of bounded size. Pairs never leave a
-    task, only the links that join components do. Most members of a large group are joined within their block; those
-    that are not then meet all other blocks.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select("doc_id", "text")
     sketches = docs.mapInPandas(lambda batches: _sketch(batches, shingle),
                                 "doc_id long, n_shingles int, digest binary, retained array<long>").checkpoint()
+    components = similar_components(
+        docs, sketches, lambda sets: sets.mapInPandas(_list_keys, "key long, doc_id long, n int"), shingle, similarity)
+    return sketches.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles")).join(
+        components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+        F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def similar_components(docs: DataFrame, sketches: DataFrame, list_keys: Callable[[DataFrame], DataFrame], shingle: int,
+                       similarity: float) -> DataFrame:
+    """(id, component) of the documents linked with others: those that share a key and are similar enough.
+
+    sketches has doc_id, n_shingles and a digest of the shingle set for each row of docs (doc_id, text), and what
+    list_keys needs to turn its rows into (key, doc_id, n), n being the number of shingles.
+
+    Equal sets are first folded into one representative, so groups of exact copies never meet in a list. Lists with the
+    same smallest member make one group, whose members are all compared, in blocks of bounded size. Pairs never leave a
+    task, only the links that join components do. Most members of a large group are joined within their block; those
+    that are not then meet all other blocks.
+    """
     members = sketches.where("n_shingles > 0 and doc_id is not null").select("doc_id", "digest")
     classes = members.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     same_set = members.join(classes, "digest").where("doc_id <> class_id").select(
         F.col("doc_id").alias("a"), F.col("class_id").alias("b"), "digest").distinct().checkpoint()
     sets = _select(sketches.where("n_shingles > 0 and doc_id is not null"),
                    same_set.select(F.col("a").alias("doc_id"), "digest"), "left_anti")
-    lists = sets.mapInPandas(_list_keys, "key long, doc_id long, n int")
+    lists = list_keys(sets)
 
     heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1").drop("size")
     groups = lists.join(heads, "key").select("head", "doc_id", "n").distinct().checkpoint()
@@ -69,11 +84,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     across = _across_blocks(groups.where("blocks > 1"), connected_components(links))
     links = links.unionByName(_links(across, texts, shingle, similarity))
 
-    components = connected_components(links.unionByName(same_set.select("a", "b")))
-    return sketches.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles")).join(
-        components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-        F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
+    return connected_components(links.unionByName(same_set.select("a", "b")))
 
 
 def _sketch(batches: Iterator[pd.DataFrame], shingle: int) -> Iterator[pd.DataFrame]:
@@ -179,25 +190,3 @@ def _join_components(rows: pd.DataFrame, shingle: int, similarity: float) -> pd.
 def _select(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose doc_id (and further columns of ids) stands in the checkpointed table ids, or does not."""
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_DOCUMENTS else ids, ids.columns, how)
-
-
-def _involved(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-
-
-def exactly_similar(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose full sets of shingles have at least this Jaccard similarity."""
-    texts = _select(docs.select("doc_id", "text"), _involved(pairs)).checkpoint()
-
-    @F.pandas_udf("boolean")
-    def similar(first: pd.Series, second: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(first, second, strict=True):
-            a, b = (distinct(s) for s in shingles([a or "", b or ""], shingle))
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(shared > 0 and shared >= similarity * (len(a) + len(b) - shared) - 1e-9)
-        return pd.Series(out, dtype=bool)
-
-    return pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").where(
-        similar("text_a", "text_b")).select("a", "b").distinct().checkpoint()

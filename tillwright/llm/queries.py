@@ -54,13 +54,17 @@ def corpus_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document and of an edited form: its last third replaced by the start of the next document."""
+    """Fingerprint of every document and of an edited form: its last third replaced by the start of the next document.
+    component_id is the smallest doc_id of its group of similar documents."""
+    docs = _documents(spark, folder)
     size = F.length("text")
     cut = F.floor(size / 3).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), size - cut), F.col("next_text").substr(F.lit(1), cut))
-    return fingerprints.with_next(_documents(spark, folder)).withColumn("edited", edited).select(
+    compared = fingerprints.with_next(docs).withColumn("edited", edited).select(
         "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprints.compare("text", "edited", "next_text").alias("found")).select("doc_id", "n_chars", "edited_sha256", "found.*")
+    return compared.join(fingerprints.similar_documents(docs), "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id"))
 
 
 def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
