@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -128,6 +129,20 @@ def test_unigram_score_and_odd_rows(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_every_training_round_counts_all_documents(spark):
+    rows = [(i, " ".join(words(i, 3)), None) for i in range(9000)]
+    got = {r.doc_id: r.score for r in language_model.score(documents(spark, rows), F.lit(True)).collect()}
+    counts = Counter(w for _, t, _ in rows for w in t.encode().split())
+    symbols = language_model.Symbols(sorted(counts))
+    known = np.array([len(rows), *(counts[w] for w in sorted(counts)), *[0] * language_model.CLASSES]) + 0.5
+    samples = [symbols.of(t) for _, t, _ in rows]
+    model = language_model.first_model(known / known.sum())
+    for _ in range(language_model.ROUNDS):
+        model = language_model.next_model(language_model.expected_counts(model, samples), known / known.sum())
+    expected = language_model.log_likelihood(model, samples) / np.log(10)
+    assert [got[i] for i in range(len(rows))] == pytest.approx(expected.tolist())
+
+
 def test_fingerprints_and_neighbours(spark):
     long = " ".join(words(1, 300))
     docs = documents(spark, [(i, f"text {i}", None) for i in range(50)] + [(60, long, None), (61, long, None), (62, long + " end", None), *ODD[1:]])

@@ -25,10 +25,8 @@ STATES = 8
 #: A word is frequent if it makes up at least one in so many training tokens, so there are no more frequent words.
 FREQUENT = 500_000
 CLASSES = 1024
-#: The first rounds of training find a good start on about so many documents, chosen by a hash of their text; the last
-#: one counts over all training documents.
-STARTING_DOCUMENTS = 6_000
-STARTING_ROUNDS = 12
+#: Rounds of training, each over all training documents.
+ROUNDS = 13
 
 
 def words_of(text: str) -> list[bytes]:
@@ -196,13 +194,24 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         (F.col("states") + rest("within")).alias("score"))
 
 
+def first_model(overall: np.ndarray) -> States:
+    """A seeded start with states that tend to stay; `overall` is the probability of each symbol in the corpus."""
+    emits = overall[:, None] * np.random.default_rng(7).uniform(0.5, 1.5, (len(overall), STATES))
+    return States(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1)),
+                  emits / emits.sum(axis=0))
+
+
+def next_model(n: States, overall: np.ndarray) -> States:
+    """The model that fits expected counts best: the M step of Baum-Welch."""
+    # Smoothing towards the corpus keeps every symbol possible in every state.
+    emits = n.emits + overall[:, None] * (0.05 * n.emits.sum(axis=0) + 1)
+    return States((n.start + 1) / (n.start + 1).sum(), (n.moves + 0.1) / (n.moves + 0.1).sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+
+
 def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) -> States:
-    """Baum-Welch from a seeded start with states that tend to stay: rounds on a sample, then one on all documents."""
-    rng = np.random.default_rng(7)
+    """Baum-Welch, every round over all documents. Their symbols are stored once, for all rounds."""
     overall = (known + 0.5) / (known + 0.5).sum()
-    emits = overall[:, None] * rng.uniform(0.5, 1.5, (symbols.size, STATES))
-    model = States(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1)),
-                   emits / emits.sum(axis=0))
+    model = first_model(overall)
     if not size:
         return model
     spark = learned.sparkSession
@@ -213,11 +222,8 @@ def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) ->
         for batch in batches:
             yield pd.DataFrame({"symbols": [symbols.of(t) for t in batch["text"]]})
 
-    part = min(1.0, STARTING_DOCUMENTS / size)
-    everything = learned.select("text").mapInPandas(encode, "symbols array<int>")
-    sample = learned.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= part * (1 << 30)).select("text").mapInPandas(
-        encode, "symbols array<int>").repartition(max(8, spark.sparkContext.defaultParallelism)).checkpoint()
-    for documents in [sample] * STARTING_ROUNDS + [everything]:
+    documents = learned.select("text").mapInPandas(encode, "symbols array<int>").checkpoint()
+    for _ in range(ROUNDS):
         now = spark.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -243,8 +249,5 @@ def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) ->
             continue
         n = np.zeros((1 + STATES + symbols.size, STATES))
         n[sums["row"]] = np.stack(sums["n"])
-        start, moves, emits = n[0], n[1:STATES + 1], n[STATES + 1:]
-        # Smoothing towards the corpus keeps every symbol possible in every state.
-        emits = emits + overall[:, None] * (0.05 * emits.sum(axis=0) + 1)
-        model = States((start + 1) / (start + 1).sum(), (moves + 0.1) / (moves + 0.1).sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+        model = next_model(States(n[0], n[1:STATES + 1], n[STATES + 1:]), overall)
     return model
