@@ -8,8 +8,10 @@ All stages but the last return the columns of `documents`; the last adds how oft
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.llm import decontamination, language, near_duplicates, queries
+from tillwright.operators.keys import dense_ids
 from tillwright.session import new_run_folder
 
 #: Least part of a document's words that its main language has to have.
@@ -24,9 +26,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest doc_id; of rows that share a doc_id, one."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of near-duplicate texts keep the one with the smallest doc_id; of rows with the same doc_id and text, one.
+
+    Every text is judged by itself, also where texts share a doc_id or have none; those without come last.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    numbered = dense_ids(docs.dropDuplicates(["doc_id", "text"]), order, "_row")
+    found = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = found.where("not kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

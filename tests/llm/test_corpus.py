@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillwright.llm import (
     components,
     decontamination,
@@ -88,6 +89,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in got)
 
 
+def test_pipeline_keeps_each_text_once(spark):
+    """Also where rows are delivered twice, lack a doc_id or share one with a copy of another text."""
+    first, second, third = (" ".join(words(800 + i, 100)) for i in range(3))
+    rows = [(1, first, "en"), (None, second, "en"), (2, third, "en"), (2, first + " end", "en"), (3, "", "en"), (None, None, "en")]
+    got = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows * 2), "")
+    assert got.columns == documents(spark, rows).columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter((i, t) for i, t, _ in rows if t != first + " end")
+
+
 def test_languages_and_mixtures(spark):
     english, german = "the cat sat with this other thing and that", "der hund ging nicht durch die alte stadt und ich"
     train = documents(spark, [(i, english, "en") for i in range(9)] + [(i, german, "de") for i in range(9)] + ODD)
