@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm import (
+    clustering,
     decontamination,
     fingerprints,
     language,
@@ -15,6 +16,7 @@ from tillwright.llm import (
     near_duplicates,
     quality,
     secret_scan,
+    sharding,
     url_filter,
 )
 
@@ -132,3 +134,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages that documents hold."""
     return decontamination.find_benchmark_passages(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings."""
+    return clustering.cluster(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal size."""
+    return sharding.shard_documents(_documents(spark, folder)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot", "map_version")
