@@ -1,38 +1,12 @@
-"""Keyed upserts on partitioned Parquet tables.
-
-Parquet has no MERGE, and overwriting a path while reading it loses the
-input, so an upsert rewrites only the partitions it touches:
-
-1. affected partitions = partitions of the incoming rows, plus partitions
-   holding stored rows with incoming keys (a key may move between months);
-2. merged = stored rows of those partitions without incoming keys, plus the
-   incoming rows, written to a fresh staging folder;
-3. the staged partitions replace the stored ones (dynamic partition overwrite);
-4. partitions left with no rows are overwritten with nothing.
-
-Only the list of affected partition values reaches the driver.  Every step
-is idempotent, so a rerun after a crash at any point converges to the same
-table.
-"""
+"""Replace partitions of a Parquet table, and clear those left without rows."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillwright.session import remove_own_folder
-
-
-def _partition_filter(col: str, values: list) -> Column:
-    known = [v for v in values if v is not None]
-    cond = F.col(col).isin(known) if known else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
-    return cond
-
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -60,28 +34,8 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, part_
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def upsert_partitioned(spark: SparkSession, path: str, schema: T.StructType, incoming: DataFrame,
-                       key: str, part_col: str, staging: str) -> None:
-    """Upsert `incoming` (schema columns plus `part_col`, unique on `key`) into `path`."""
-    full = T.StructType(list(schema.fields) + [T.StructField(part_col, T.IntegerType(), True)])
-    cols = [f.name for f in full.fields]
-    stored = spark.read.schema(full).parquet(path).select(*cols)
-    incoming = incoming.select(*cols)
-    keys = incoming.select(key)
-    moved_from = stored.join(keys, key, "left_semi").select(part_col)
-    affected = [r[0] for r in incoming.select(part_col).union(moved_from).distinct().collect()]
-    if not affected:
-        return
-    kept = stored.where(_partition_filter(part_col, affected)).join(keys, key, "left_anti")
-    merged = kept.unionByName(incoming)
-    stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    # Range partitioning by (partition, key) spreads a large month over many
-    # tasks instead of sending it whole to one.
-    (merged.repartitionByRange(part_col, key).write.mode("overwrite")
-     .partitionBy(part_col).parquet(stage))
-    staged = spark.read.schema(full).parquet(stage).select(*cols)
-    present = {r[0] for r in staged.select(part_col).distinct().collect()}
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replace_partitions(rows: DataFrame, path: str, part_col: str, emptied: list) -> None:
+    """Overwrite the partitions that `rows` has, and those in `emptied` with nothing. Running it again changes nothing."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
-    clear_partitions(spark, path, full, part_col, [v for v in affected if v not in present])
-    remove_own_folder(spark, stage)
+    clear_partitions(rows.sparkSession, path, rows.schema, part_col, emptied)

@@ -1,9 +1,9 @@
 """Stateful warehouse loads: entities, invoices, dimensions, fact, mart and audit.
 
-Every load validates before it writes, every write is idempotent (overwrite
-or keyed upsert), and the audit row is appended last.  A load stopped at any
-point and run again therefore converges to the same tables as one
-uninterrupted run, and a stopped attempt never leaves an 'ok' audit row.
+Every load validates before it writes, changes its tables together or not at
+all, and appends its audit row last.  A load stopped at any point and run again
+therefore converges to the same tables as one uninterrupted run, and a stopped
+attempt never leaves an 'ok' audit row.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright import schemas
-from tillwright.functions.calendar import month_key
 from tillwright.functions.parsing import parse_mdy_date
+from tillwright.operators.keys import max_id
 from tillwright.plans import normalize, star
 from tillwright.plans.feed import distinct_lines, type_feed
 from tillwright.plans.mart import MART_SALES_SQL, mart_rows
+from tillwright.plans.publication import Publication, finish_stopped
 from tillwright.plans.star import FACT_FULL_SQL
 from tillwright.plans.warehouse import TABLES, Warehouse
 from tillwright.settings import CALENDAR_END, CALENDAR_START, DEFAULT_CUSTOMERS, STATUS_OK
@@ -69,22 +69,39 @@ def _quarantine(wh: Warehouse, rejects: DataFrame, today: dt.date | None) -> Non
     wh.append("meta.feed_rejects", rejects.withColumn("rejected_on", F.lit(today or dt.date.today())))
 
 
+def customer_slots(wh: Warehouse) -> DataFrame:
+    """The stored numbers of customers among their likes; only customers new since the last load are ranked.
+
+    New ids lie above all earlier ones, so earlier customers keep their numbers.
+    """
+    numbered = wh.read("nds.customer_slot")
+    fresh = wh.read("nds.customer").where(F.col("customer_id") > max_id(numbered, "customer_id"))
+    if not fresh.isEmpty():
+        wh.append("nds.customer_slot", normalize.customer_slots(fresh, numbered))
+    return wh.read("nds.customer_slot")
+
+
 def load_invoices(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -> DataFrame:
     """Append new keyed invoices from `raw`, quarantining failing lines; returns the new rows."""
+    finish_stopped(wh)
     classified = normalize.classify_feed_for_load(raw, wh.read("nds.invoice"), wh.read("nds.branch"),
-                                                  wh.read("nds.customer"), wh.read("nds.product"))
-    classified = classified.checkpoint(eager=True)
+                                                  customer_slots(wh), wh.read("nds.product"))
     new = normalize.new_invoices(classified)
     wh.append("nds.invoice", new)
     _quarantine(wh, normalize.rejected_lines(classified), today)
     return new
 
 
+def resent_lines(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """What the feed adds to the stored invoices or changes in them; see `normalize.classify_resent_lines`."""
+    return normalize.classify_resent_lines(raw, wh.read("nds.invoice"), wh.read("nds.branch"),
+                                           customer_slots(wh), wh.read("nds.product"))
+
+
 def upsert_invoices(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -> None:
     """Merge the latest valid version of each re-sent id into the invoice table."""
-    classified = normalize.classify_resent_lines(raw, wh.read("nds.invoice"), wh.read("nds.branch"),
-                                                 wh.read("nds.customer"), wh.read("nds.product"))
-    classified = classified.checkpoint(eager=True)
+    finish_stopped(wh)
+    classified = resent_lines(wh, raw)
     wh.upsert("nds.invoice", normalize.new_invoices(classified))
     _quarantine(wh, normalize.rejected_lines(classified), today)
 
@@ -99,7 +116,7 @@ def build_dimensions(wh: Warehouse, contiguous_tiers: bool = False) -> dict[str,
 
 
 def _violations(name: str, df: DataFrame) -> tuple[int, int]:
-    key = {"customer": "customer_id", "branch": "branch_id", "product": "product_id"}[name]
+    key = TABLES[f"dds_dim.{name}"].key
     aggs = [F.count(F.lit(1)).alias("rows"), F.count(key).alias("keyed"),
             F.count_distinct(key).alias("keys")]
     if name == "branch":
@@ -109,18 +126,27 @@ def _violations(name: str, df: DataFrame) -> tuple[int, int]:
     return int(r["rows"]), int(bad)
 
 
-def dim_load(wh: Warehouse, today: dt.date | None = None, contiguous_tiers: bool = False) -> DataFrame:
-    """Build the three dimensions, check them, and replace all three or none."""
-    dims = build_dimensions(wh, contiguous_tiers)
-    stats = {name: _violations(name, df) for name, df in dims.items()}
-    ok = all(bad == 0 for _, bad in stats.values())
-    if ok:
-        for name, df in dims.items():
-            wh.overwrite(f"dds_dim.{name}", df)
-    else:
-        cause = "; ".join(f"{bad} violations in dimension {n}" for n, (_, bad) in stats.items() if bad)
-        wh.log_error("dim_load", cause, today)
-    rows = [(n, rows, bad, ok) for n, (rows, bad) in stats.items()]
+def dim_load(wh: Warehouse, today: dt.date | None = None, contiguous_tiers: bool = False,
+             on_step: Callable[[str], None] | None = None) -> DataFrame:
+    """Build the three dimensions, check them, and replace all three or none.
+
+    When a check refuses them, the error log gets the cause and no table changes. Any other error is logged too, leaves
+    the tables as they were, and is raised.
+    """
+    change = Publication(wh, on_step)
+    try:
+        stats = {name: _violations(name, change.replace(f"dds_dim.{name}", df))
+                 for name, df in build_dimensions(wh, contiguous_tiers).items()}
+        causes = [f"{bad} violations in dimension {n}" for n, (_, bad) in stats.items() if bad]
+        if causes:
+            change.discard()
+            wh.log_error("dim_load", "; ".join(causes), today)
+        else:
+            change.publish()
+    except Exception as e:
+        wh.log_error("dim_load", _message(e), today)
+        raise
+    rows = [(n, rows, bad, not causes) for n, (rows, bad) in stats.items()]
     return wh.spark.createDataFrame(rows, "dimension string, rows_built bigint, violations bigint, written boolean")
 
 
@@ -137,6 +163,7 @@ class LoadRun:
     window_end: dt.date | None
     status: str
     fact_rows: int
+    refused: bool = False  # A check refused the rows; any other failure is an error.
 
     def to_df(self, spark) -> DataFrame:
         schema = "mode string, window_start date, window_end date, status string, fact_rows bigint"
@@ -156,19 +183,21 @@ def _message(e: BaseException) -> str:
     return text[0] if text else type(e).__name__
 
 
-def refresh_mart(wh: Warehouse, lo: dt.date, hi: dt.date, months: list[int] | None = None) -> None:
-    """Upsert mart rows for fact invoices dated in [lo, hi] (and in `months`, yyyyMM, when given)."""
-    fact = wh.read_window("dds_fact.invoice", lo, hi)
-    if months is not None:
-        fact = fact.where((F.col("date_id") / 100).cast("int").isin(months))
-    wh.upsert("data_mart.sales", _mart_of(wh, fact, lo, hi))
-
-
-def _mart_of(wh: Warehouse, fact: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+def mart_of(wh: Warehouse, fact: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     return mart_rows(fact, wh.read("dds_dim.branch"), wh.read("dds_dim.customer"), wh.read("dds_dim.product"),
                      wh.read("dds_dim.date"), lo, hi)
 
 
+def _window(wh: Warehouse, mode: str) -> tuple[dt.date | None, dt.date | None]:
+    """Dates of a full or incremental load."""
+    b = wh.read("nds.invoice").agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    return b["lo"] if mode == "full" else (watermark(wh) or b["lo"]), b["hi"]
+
+
+#: What a fact load tells `on_step` once each table has changed.
+_STEPS = {"dds_fact.invoice": "fact", "data_mart.sales": "mart"}
+
+
 def fact_load(wh: Warehouse, initial: str = "0", date_start: dt.date | None = None,
               date_end: dt.date | None = None, today: dt.date | None = None,
               on_step: Callable[[str], None] | None = None) -> LoadRun:
@@ -176,54 +205,39 @@ def fact_load(wh: Warehouse, initial: str = "0", date_start: dt.date | None = No
 
     A range load's end date also moves the high-water mark used by later
     incremental loads, even for a past or future window.  Exactly one date is
-    an error raised before anything is written.  The rows of fact and mart are
-    both computed and stored aside before either table changes, so an error in
-    them leaves both as they were.
+    an error raised before anything is written.  On any error fact and mart
+    return together to their earlier state.
     """
     if initial != "1" and (date_start is None) != (date_end is None):
         raise ValueError("a range load needs both date_start and date_end")
     mode = "full" if initial == "1" else ("incremental" if date_start is None else "range")
     step = on_step or (lambda _name: None)
-    invoices = wh.read("nds.invoice")
-    start = end = None
+    change = Publication(wh, lambda table: step(_STEPS.get(table, table)))
+    start, end = date_start, date_end
     try:
-        if mode == "range":
-            start, end = date_start, date_end
-            rows = wh.read_window("nds.invoice", start, end)
-        else:
-            b = invoices.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-            end = b["hi"]
-            start = b["lo"] if mode == "full" else (watermark(wh) or b["lo"])
-            if mode == "full":
-                rows = invoices
-            elif start is None or end is None or start > end:
-                rows = invoices.limit(0)
-            else:
-                rows = wh.read_window("nds.invoice", start, end)
-        check = star.fact_violations(rows, wh.read("dds_dim.branch"), wh.read("dds_dim.customer"),
-                                     wh.read("dds_dim.product")).first()
-        problem = star.describe_violations(check)
-        if problem:
-            raise LoadCheckFailed(problem)
-        count = rows.count()
-        fact = schemas.conform(star.fact_rows(rows, wh.read("nds.product")), TABLES["dds_fact.invoice"].schema).checkpoint()
+        if mode != "range":
+            start, end = _window(wh, mode)
         dated = start is not None and end is not None and start <= end
-        mart = _mart_of(wh, fact, start, end).checkpoint() if dated else None
-        if mode == "full":
-            wh.overwrite("dds_fact.invoice", fact)
-        else:
-            wh.upsert("dds_fact.invoice", fact)
-        step("fact")
-        if mart is not None:
-            wh.upsert("data_mart.sales", mart)
-        step("mart")
+        count = 0
+        if dated or mode == "full":
+            rows = wh.read("nds.invoice") if mode == "full" else wh.read_window("nds.invoice", start, end)
+            problem = star.describe_violations(star.fact_violations(
+                rows, wh.read("dds_dim.branch"), wh.read("dds_dim.customer"), wh.read("dds_dim.product")).first())
+            if problem:
+                raise LoadCheckFailed(problem)
+            stage = change.replace if mode == "full" else change.upsert
+            fact = stage("dds_fact.invoice", star.fact_rows(rows, wh.read("nds.product")))
+            count = fact.count()
+            if dated:
+                change.upsert("data_mart.sales", mart_of(wh, fact, start, end))
+        change.publish()
         wh.audit(start, end, STATUS_OK, today)
         return LoadRun(mode, start, end, STATUS_OK, count)
     except Exception as e:
         status = _message(e)
         wh.audit(start, end, status, today)
         wh.log_error("fact_load", status, today)
-        return LoadRun(mode, start, end, status, 0)
+        return LoadRun(mode, start, end, status, 0, isinstance(e, LoadCheckFailed))
 
 
 def rerun_after_stop(wh: Warehouse, stop_at: str, **load_args) -> LoadRun:
@@ -249,39 +263,23 @@ def month_windows(lo: dt.date, hi: dt.date) -> list[tuple[dt.date, dt.date]]:
     return out
 
 
-def backfill_by_month(wh: Warehouse, today: dt.date | None = None) -> list[LoadRun]:
-    """One range load per calendar month from the earliest to the latest invoice date.
+def backfill_by_month(wh: Warehouse, today: dt.date | None = None,
+                      on_step: Callable[[str], None] | None = None) -> list[LoadRun]:
+    """One range load per calendar month, from the month of the earliest invoice to that of the latest.
 
-    The monthly windows are disjoint, so they run together: one grouped check
-    decides which months may load, their fact rows are upserted and their mart
-    rows refreshed in one pass each, and every month gets its own audit row
-    (and error-log row when it fails), exactly as separate range loads would.
+    The audit log is its memory: months that it has loaded today are not loaded again, so after a stop it goes on where
+    it was. Once all months are done, the next call starts over. Returns the loads of this call.
     """
-    invoices = wh.read("nds.invoice")
-    b = invoices.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if b["lo"] is None:
+    today = today or dt.date.today()
+    lo, hi = _window(wh, "full")
+    if lo is None:
         return []
-    windows = month_windows(b["lo"], b["hi"])
-    lo, hi = windows[0][0], windows[-1][1]
-    rows = wh.read_window("nds.invoice", lo, hi).withColumn("_month", month_key(F.col("date")))
-    checks = star.fact_violations(rows, wh.read("dds_dim.branch"), wh.read("dds_dim.customer"),
-                                  wh.read("dds_dim.product"), by=["_month"]).collect()
-    problems = {r["_month"]: star.describe_violations(r) for r in checks}
-    counts = {r["_month"]: r["n"] for r in rows.groupBy("_month").agg(F.count(F.lit(1)).alias("n")).collect()}
-    good = [w[0].year * 100 + w[0].month for w in windows if not problems.get(w[0].year * 100 + w[0].month)]
-    fact = star.fact_rows(rows.where(F.col("_month").isin(good)).drop("_month"), wh.read("nds.product"))
-    wh.upsert("dds_fact.invoice", fact)
-    refresh_mart(wh, lo, hi, good)
-    runs = []
-    for start, end in windows:
-        m = start.year * 100 + start.month
-        status = problems.get(m) or STATUS_OK
-        runs.append(LoadRun("range", start, end, status, counts.get(m, 0) if status == STATUS_OK else 0))
-    wh.audit_many([(r.window_start, r.window_end, r.status) for r in runs], today)
-    for r in runs:
-        if r.status != STATUS_OK:
-            wh.log_error("fact_load", r.status, today)
-    return runs
+    windows = month_windows(lo, hi)
+    log = wh.read("meta.meta_dds_loads").where((F.col("load_date") == F.lit(today)) & (F.col("status") == STATUS_OK))
+    loaded = log.groupBy("start_date_nds", "end_date_nds").count().collect()
+    times = {(r["start_date_nds"], r["end_date_nds"]): r["count"] for r in loaded}
+    before = min(times.get(w, 0) for w in windows)
+    return [fact_load(wh, "0", *w, today=today, on_step=on_step) for w in windows if times.get(w, 0) == before]
 
 
 def hold_back(raw: DataFrame) -> DataFrame:

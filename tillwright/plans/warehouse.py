@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tillwright import schemas
 from tillwright.functions.calendar import date_key
-from tillwright.operators.upsert import upsert_partitioned
+from tillwright.plans.publication import Publication
 from tillwright.session import new_run_folder, path_exists
 from tillwright.settings import ERROR_PREFIX
 from tillwright.sources.tables import TableFolder
@@ -41,6 +41,7 @@ CHANGE_REJECTS = T.StructType(list(schemas.CUSTOMER_CHANGE.fields) + [
 TABLES: dict[str, TableSpec] = {
     "nds.branch": TableSpec(schemas.BRANCH, "branch_id"),
     "nds.customer": TableSpec(schemas.CUSTOMER, "customer_id"),
+    "nds.customer_slot": TableSpec(schemas.CUSTOMER_SLOT, "customer_id"),
     "nds.product_line": TableSpec(schemas.PRODUCT_LINE, "product_line_id"),
     "nds.product": TableSpec(schemas.PRODUCT, "product_id"),
     "nds.invoice": TableSpec(schemas.INVOICE, "invoice_id", "date"),
@@ -121,7 +122,8 @@ class Warehouse:
             return schemas.conform(self.export.read(self._attached[name]), TABLES[name].schema)
         return None
 
-    def _copy_in(self, name: str) -> None:
+    def own(self, name: str) -> None:
+        """Copy an attached table in, so that it can change here."""
         exported = self._from_export(name)
         if exported is not None:
             self.overwrite(name, exported)
@@ -131,17 +133,26 @@ class Warehouse:
         layer, table = name.split(".")
         return f"{self.root}/{layer}/{table}"
 
-    def _full_schema(self, spec: TableSpec) -> T.StructType:
-        if not spec.date_col:
-            return spec.schema
-        return T.StructType(list(spec.schema.fields) + [T.StructField(self.part, T.IntegerType(), True)])
+    def schema(self, name: str) -> T.StructType:
+        return TABLES[name].schema
+
+    def stored_schema(self, name: str) -> T.StructType:
+        """The table's columns and, for a dated table, its partition."""
+        part = [T.StructField(self.part, T.IntegerType(), True)] if self.is_partitioned(name) else []
+        return T.StructType(list(TABLES[name].schema.fields) + part)
+
+    def key(self, name: str) -> str | None:
+        return TABLES[name].key
+
+    def is_partitioned(self, name: str) -> bool:
+        return TABLES[name].date_col is not None
 
     # -- layout -----------------------------------------------------------
     def init(self) -> None:
         """Create every missing table empty; existing and attached tables are left alone."""
         for name, spec in TABLES.items():
             if name not in self._attached and not path_exists(self.spark, self.path(name)):
-                empty = self.spark.createDataFrame([], self._full_schema(spec))
+                empty = self.spark.createDataFrame([], self.stored_schema(name))
                 w = empty.write.mode("overwrite")
                 if spec.date_col:
                     w = w.partitionBy(self.part)
@@ -155,10 +166,14 @@ class Warehouse:
 
     # -- reads ------------------------------------------------------------
     def _scan(self, name: str) -> DataFrame | None:
-        spec = TABLES[name]
         if not self.exists(name):
             return None
-        return self.spark.read.schema(self._full_schema(spec)).parquet(self.path(name))
+        return self.spark.read.schema(self.stored_schema(name)).parquet(self.path(name))
+
+    def stored(self, name: str) -> DataFrame:
+        """Stored rows with their partition; none if the table does not exist yet."""
+        df = self._scan(name)
+        return self.spark.createDataFrame([], self.stored_schema(name)) if df is None else df
 
     def read(self, name: str) -> DataFrame:
         spec = TABLES[name]
@@ -185,7 +200,8 @@ class Warehouse:
                 .select(*spec.schema.fieldNames()))
 
     # -- writes -----------------------------------------------------------
-    def _prepare(self, name: str, df: DataFrame) -> DataFrame:
+    def prepared(self, name: str, df: DataFrame) -> DataFrame:
+        """`df` with the table's columns, types and partition."""
         spec = TABLES[name]
         df = schemas.conform(df, spec.schema)
         if spec.date_col:
@@ -195,7 +211,7 @@ class Warehouse:
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the table; `df` must not read the table it replaces."""
         spec = TABLES[name]
-        df = self._prepare(name, df)
+        df = self.prepared(name, df)
         if spec.date_col:
             order = [c for c in (self.part, spec.key) if c]
             (df.repartitionByRange(*order).write.mode("overwrite")
@@ -205,22 +221,18 @@ class Warehouse:
         self._attached.pop(name, None)
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._copy_in(name)
+        self.own(name)
         spec = TABLES[name]
-        w = self._prepare(name, df).write.mode("append")
+        w = self.prepared(name, df).write.mode("append")
         if spec.date_col:
             w = w.partitionBy(self.part)
         w.parquet(self.path(name))
 
     def upsert(self, name: str, df: DataFrame) -> None:
         """Replace stored rows with the same key in every column, add the rest."""
-        self._copy_in(name)
-        spec = TABLES[name]
-        if not self.exists(name):
-            self.overwrite(name, df)
-            return
-        upsert_partitioned(self.spark, self.path(name), spec.schema, self._prepare(name, df),
-                           spec.key, self.part, f"{self.root}/_staging/{name}")
+        change = Publication(self)
+        change.upsert(name, df)
+        change.publish()
 
     def log_error(self, job: str, message: str, today: dt.date | None = None) -> None:
         row = [(today or dt.date.today(), job, ERROR_PREFIX + message)]

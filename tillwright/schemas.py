@@ -49,6 +49,9 @@ INVOICE = _struct(("invoice_id", T.StringType()), ("branch_id", T.LongType()),
                   ("customer_id", T.LongType()), ("product_id", T.LongType()),
                   ("quantity", T.IntegerType()), ("date", T.DateType()),
                   ("time", T.StringType()), ("payment", T.StringType()), ("rating", RATING))
+# Place of each customer among those of the same type and gender.
+CUSTOMER_SLOT = _struct(("customer_type", T.StringType()), ("gender", T.StringType()),
+                        ("customer_id", T.LongType()), ("slot", T.LongType()))
 
 DIM_CUSTOMER = _struct(("customer_id", T.LongType()), ("customer_type", T.StringType()),
                        ("gender", T.StringType()), ("customer_category", T.StringType()),

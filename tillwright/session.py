@@ -41,6 +41,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Folders right under `path`, sorted by name; none if it does not exist."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which other processes see at once and whole."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this run created itself."""
     p, fs = _fs_path(spark, path)
