@@ -7,10 +7,12 @@ from tillwright.sources.feed import read_feed_csv
 
 
 def test_outer_spaces_empty_text_and_null(spark, tmp_path):
-    rows = [(1, " Cash "), (2, ""), (3, None), (4, 'a "b", c\nd')]
+    rows = [(1, " Cash "), (2, ""), (3, None), (4, 'a "b", c\nd'), (5, "\\N"), (6, "null"), (7, '"')]
     df = spark.createDataFrame(rows, "id int, payment string")
     write_headerless_csv(df, str(tmp_path / "stage"))
     assert sorted(map(tuple, bulk_load_csv(spark, str(tmp_path / "stage"), df.schema).collect())) == rows
+    written = "".join(part.read_text() for part in (tmp_path / "stage").glob("part-*.csv")).splitlines()
+    assert {"3,", '2,""'} <= set(written)
 
 
 def test_files_with_another_column_order_are_refused(spark, tmp_path):

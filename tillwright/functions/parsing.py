@@ -17,11 +17,6 @@ _MDY = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _TIME = r"\A([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
-def missing(c: Column) -> Column:
-    """Empty or null text stands for a missing value."""
-    return c.isNull() | (c == "")
-
-
 def present(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 

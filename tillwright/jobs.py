@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import schemas
-from tillwright.plans import approx, checks, feed, history, loads, mart, normalize, reports, star
+from tillwright.plans import approx, checks, feed, history, loads, mart, normalize, repairs, reports, star
 from tillwright.plans.warehouse import Warehouse
 from tillwright.session import new_run_folder, session_time_zone
+from tillwright.settings import STATUS_OK
 from tillwright.sources.csv_stage import bulk_load_csv, write_headerless_csv
 from tillwright.sources.tables import TableFolder
 
@@ -276,6 +277,13 @@ def invoice_csv_roundtrip(spark, folder):
 
 
 # -- dimensions, fact and mart loads -----------------------------------------------------
+def _require(run: loads.LoadRun) -> loads.LoadRun:
+    """Raise unless the load succeeded or a check refused its rows, which leaves the tables as they were."""
+    if run.status != STATUS_OK and not run.refused:
+        raise RuntimeError(f"fact load failed: {run.status}")
+    return run
+
+
 def _loaded_warehouse(spark, folder, kind) -> Warehouse:
     wh = Warehouse.from_export(spark, folder, kind)
     loads.dim_load(wh)
@@ -295,13 +303,13 @@ def dim_date(spark, folder):
 
 def fact_full(spark, folder):
     wh = _loaded_warehouse(spark, folder, "fact-full")
-    loads.fact_load(wh, "1")
+    _require(loads.fact_load(wh, "1"))
     return wh.read("dds_fact.invoice")
 
 
 def fact_incremental(spark, folder):
     wh = _loaded_warehouse(spark, folder, "fact-incremental")
-    loads.fact_load(wh)
+    _require(loads.fact_load(wh))
     return wh.read("dds_fact.invoice")
 
 
@@ -314,7 +322,7 @@ def fact_range(spark, folder):
     """Range load of the latest invoice month."""
     wh = _loaded_warehouse(spark, folder, "fact-range")
     lo, hi = latest_month_window(wh.read("nds.invoice"))
-    loads.fact_load(wh, "0", lo, hi)
+    _require(loads.fact_load(wh, "0", lo, hi))
     return wh.read("dds_fact.invoice")
 
 
@@ -322,7 +330,7 @@ def mart_sales(spark, folder):
     """Mart over the whole calendar: a full fact load refreshes the mart for the
     earliest to the latest invoice date, which the calendar check keeps inside it."""
     wh = _loaded_warehouse(spark, folder, "mart")
-    loads.fact_load(wh, "1")
+    _require(loads.fact_load(wh, "1"))
     return wh.read("data_mart.sales")
 
 
@@ -335,7 +343,7 @@ def fact_load(spark, folder):
 def fact_load_restart(spark, folder):
     """An incremental load stopped after its fact write, then rerun; the mart of its window."""
     wh = _loaded_warehouse(spark, folder, "fact-restart")
-    run = loads.rerun_after_stop(wh, "fact")
+    run = _require(loads.rerun_after_stop(wh, "fact"))
     if run.window_start is None or run.window_end is None or run.window_start > run.window_end:
         return wh.read("data_mart.sales").limit(0)
     return wh.read_window("data_mart.sales", run.window_start, run.window_end)
@@ -343,10 +351,30 @@ def fact_load_restart(spark, folder):
 
 def mart_backfill_by_month(spark, folder):
     wh = _loaded_warehouse(spark, folder, "backfill")
-    loads.backfill_by_month(wh)
+    for run in loads.backfill_by_month(wh):
+        _require(run)
     return wh.read("data_mart.sales")
 
 
+def load_gap_repair(spark, folder):
+    """Range loads of the dates that no load in the log covers."""
+    return repairs.repair_load_gaps(_loaded_warehouse(spark, folder, "gap-repair"))
+
+
+def mart_delta_load(spark, folder):
+    """The feed merged into a loaded warehouse; the invoices that it adds or changes."""
+    wh = _loaded_warehouse(spark, folder, "delta")
+    _require(loads.fact_load(wh, "1"))
+    return repairs.load_delta(wh, TableFolder(spark, folder).invoice_feed)
+
+
+def quarantine_replay(spark, folder):
+    """Failing feed lines, held back and then corrected; those that pass."""
+    wh = Warehouse.from_export(spark, folder, "replay")
+    repairs.ingest(wh, TableFolder(spark, folder).invoice_feed)
+    return repairs.replay_quarantine(wh)
+
+
 def warehouse_run(spark, folder):
     wh = Warehouse.from_export(spark, folder, "run")
     return loads.warehouse_run(wh, TableFolder(spark, folder).invoice_feed)
@@ -360,6 +388,15 @@ def scd2_customer(spark, folder):
     return wh.read("nds.customer_history")
 
 
+def customer_history_merge(spark, folder, since=dt.datetime(2020, 7, 1, tzinfo=dt.timezone.utc)):
+    """The history of changes recorded before `since`, then brought up to date with the others; what that changed."""
+    t = TableFolder(spark, folder)
+    fresh = F.col("recorded_at") >= F.lit(since)
+    wh = Warehouse.fresh(spark, "history-merge")
+    wh.overwrite("nds.customer_history", history.customer_history(t.shoppers, t.shopper_changes.where(~fresh)))
+    return history.merge_changes(wh, t.shoppers, t.shopper_changes, t.shopper_changes.where(fresh))
+
+
 def change_feed_check(spark, folder):
     t = TableFolder(spark, folder)
     wh = Warehouse.fresh(spark, "change-check")

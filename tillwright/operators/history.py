@@ -16,9 +16,9 @@ from tillwright.operators.keys import dense_ids
 from tillwright.settings import OPEN_END
 
 
-def scd2_apply(versions: DataFrame, changes: DataFrame, key: str, tracked: list[str],
-               changed_col: str = "changed_on", recorded_col: str = "recorded_at",
-               version_col: str = "version_id", open_end=OPEN_END) -> DataFrame:
+def replay_changes(versions: DataFrame, changes: DataFrame, key: str, tracked: list[str],
+                   changed_col: str = "changed_on", recorded_col: str = "recorded_at", open_end=OPEN_END) -> DataFrame:
+    """(key, tracked columns, effective_from, effective_to): the versions of each key after the changes."""
     known = versions.select(key).distinct()
     latest = (changes.join(known, key, "left_semi")
               .groupBy(key, changed_col)
@@ -38,8 +38,14 @@ def scd2_apply(versions: DataFrame, changes: DataFrame, key: str, tracked: list[
         .where(~F.col("_noop"))
     end = F.coalesce(F.date_sub(F.lead("effective_from").over(w), 1),
                      F.when(F.col("_seq") == 0, F.col("_end")).otherwise(F.lit(open_end)))
-    hist = (kept.withColumn("effective_to", end)
+    return (kept.withColumn("effective_to", end)
             .where(F.col("effective_to") >= F.col("effective_from"))
             .select(key, *tracked, "effective_from", "effective_to"))
+
+
+def scd2_apply(versions: DataFrame, changes: DataFrame, key: str, tracked: list[str],
+               version_col: str = "version_id") -> DataFrame:
+    """The versions after the changes, numbered by key and start."""
+    hist = replay_changes(versions, changes, key, tracked)
     return dense_ids(hist, [key, "effective_from"], version_col).select(
         version_col, key, *tracked, "effective_from", "effective_to")

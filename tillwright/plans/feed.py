@@ -303,8 +303,3 @@ f AS (SELECT unit_price, count(*) AS feed_lines FROM ({TYPED_FEED_SQL}) t WHERE
 SELECT s.unit_price, s.products, s.product_lines, coalesce(f.feed_lines, 0) AS feed_lines
 FROM shared s LEFT JOIN f USING (unit_price)
 """
-
-
-def feed_ingest(raw: DataFrame) -> DataFrame:
-    return type_feed(raw)
-

@@ -65,7 +65,7 @@ def load_entities(wh: Warehouse, raw: DataFrame, customers: int = DEFAULT_CUSTOM
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_after bigint")
 
 
-def _quarantine(wh: Warehouse, rejects: DataFrame, today: dt.date | None) -> None:
+def quarantine(wh: Warehouse, rejects: DataFrame, today: dt.date | None) -> None:
     wh.append("meta.feed_rejects", rejects.withColumn("rejected_on", F.lit(today or dt.date.today())))
 
 
@@ -88,7 +88,7 @@ def load_invoices(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -
                                                   customer_slots(wh), wh.read("nds.product"))
     new = normalize.new_invoices(classified)
     wh.append("nds.invoice", new)
-    _quarantine(wh, normalize.rejected_lines(classified), today)
+    quarantine(wh, normalize.rejected_lines(classified), today)
     return new
 
 
@@ -103,13 +103,14 @@ def upsert_invoices(wh: Warehouse, raw: DataFrame, today: dt.date | None = None)
     finish_stopped(wh)
     classified = resent_lines(wh, raw)
     wh.upsert("nds.invoice", normalize.new_invoices(classified))
-    _quarantine(wh, normalize.rejected_lines(classified), today)
+    quarantine(wh, normalize.rejected_lines(classified), today)
 
 
 # -- dimensions -----------------------------------------------------------------
-def build_dimensions(wh: Warehouse, contiguous_tiers: bool = False) -> dict[str, DataFrame]:
+def build_dimensions(wh: Warehouse, invoices: DataFrame, contiguous_tiers: bool = False) -> dict[str, DataFrame]:
+    """Customer, branch and product dimension, with tiers by the given invoices."""
     return {
-        "customer": star.dim_customer(wh.read("nds.customer"), wh.read("nds.invoice"), contiguous_tiers),
+        "customer": star.dim_customer(wh.read("nds.customer"), invoices, contiguous_tiers),
         "branch": star.dim_branch(wh.read("nds.branch")),
         "product": star.dim_product(wh.read("nds.product"), wh.read("nds.product_line")),
     }
@@ -136,7 +137,7 @@ def dim_load(wh: Warehouse, today: dt.date | None = None, contiguous_tiers: bool
     change = Publication(wh, on_step)
     try:
         stats = {name: _violations(name, change.replace(f"dds_dim.{name}", df))
-                 for name, df in build_dimensions(wh, contiguous_tiers).items()}
+                 for name, df in build_dimensions(wh, wh.read("nds.invoice"), contiguous_tiers).items()}
         causes = [f"{bad} violations in dimension {n}" for n, (_, bad) in stats.items() if bad]
         if causes:
             change.discard()
@@ -306,7 +307,7 @@ def warehouse_run(wh: Warehouse, raw: DataFrame, today: dt.date | None = None) -
     def run() -> None:
         checked = hold_back(raw)
         held = type_feed(distinct_lines(checked.where("reason is not null"))).checkpoint()
-        _quarantine(wh, held, today)
+        quarantine(wh, held, today)
         done("held_back", held.count())
         lines = checked.where("reason is null").drop("reason")
         done("entities", load_entities(wh, lines).agg(F.sum("rows_added")).first()[0])

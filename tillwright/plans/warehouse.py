@@ -42,6 +42,7 @@ TABLES: dict[str, TableSpec] = {
     "nds.branch": TableSpec(schemas.BRANCH, "branch_id"),
     "nds.customer": TableSpec(schemas.CUSTOMER, "customer_id"),
     "nds.customer_slot": TableSpec(schemas.CUSTOMER_SLOT, "customer_id"),
+    "nds.customer_quantity": TableSpec(schemas.CUSTOMER_QUANTITY, "customer_id"),
     "nds.product_line": TableSpec(schemas.PRODUCT_LINE, "product_line_id"),
     "nds.product": TableSpec(schemas.PRODUCT, "product_id"),
     "nds.invoice": TableSpec(schemas.INVOICE, "invoice_id", "date"),
@@ -57,6 +58,7 @@ TABLES: dict[str, TableSpec] = {
     "meta.meta_dds_loads": TableSpec(schemas.LOAD_AUDIT),
     "meta.load_errors": TableSpec(schemas.LOAD_ERRORS),
     "meta.feed_rejects": TableSpec(QUARANTINE),
+    "meta.held_lines": TableSpec(schemas.HELD_LINE),
     "meta.change_rejects": TableSpec(CHANGE_REJECTS),
 }
 

@@ -52,6 +52,9 @@ INVOICE = _struct(("invoice_id", T.StringType()), ("branch_id", T.LongType()),
 # Place of each customer among those of the same type and gender.
 CUSTOMER_SLOT = _struct(("customer_type", T.StringType()), ("gender", T.StringType()),
                         ("customer_id", T.LongType()), ("slot", T.LongType()))
+CUSTOMER_QUANTITY = _struct(("customer_id", T.LongType()), ("lifetime_quantity", T.LongType()))
+# Feed lines as they came, with what is wrong with them.
+HELD_LINE = T.StructType(list(RAW_FEED.fields) + [T.StructField("reason", T.StringType(), True)])
 
 DIM_CUSTOMER = _struct(("customer_id", T.LongType()), ("customer_type", T.StringType()),
                        ("gender", T.StringType()), ("customer_category", T.StringType()),
