@@ -156,7 +156,9 @@ def test_every_training_round_counts_all_documents(spark):
 def test_fingerprints_and_neighbours(spark):
     long = " ".join(words(1, 300))
     docs = documents(spark, [(i, f"text {i}", None) for i in range(50)] + [(60, long, None), (61, long, None), (62, long + " end", None), *ODD[1:]])
-    paired = {r.doc_id: r for r in fingerprints.with_next(docs).collect()}
+    labels = spark.createDataFrame([(7, -7), (60, 5), (None, 9), (1234, 1)], "doc_id long, label long")
+    paired = {r.doc_id: r for r in fingerprints.with_next(docs, labels).collect()}
+    assert {i: r.label for i, r in paired.items()} == {i: i for i in paired} | {7: -7, 60: 5}
     ids = sorted(paired, reverse=True)
     assert all(paired[a].next_text == paired[b].text for a, b in zip(ids, ids[1:] + ids[:1], strict=True))
     prints = fingerprints.text_fingerprints([long, long, long + " end", "", "x"])
@@ -165,7 +167,7 @@ def test_fingerprints_and_neighbours(spark):
     assert groups[60] == groups[61] == groups[62] == 60 and groups[3] == 3 and 91 not in groups
 
 
-def test_similar_documents_of_one_template_equal_brute_force(spark, tmp_path):
+def test_similar_documents_of_one_template_equal_brute_force(spark):
     """Variants of a template are too far apart to be linked, each has near copies, and short texts differ in front."""
     rng = random.Random(3)
     template, rows = words(50, 150), []
@@ -180,8 +182,9 @@ def test_similar_documents_of_one_template_equal_brute_force(spark, tmp_path):
     for i in range(20):
         short = " ".join(words(700 + i, 10))
         rows += [(10**9 + 2 * i, short, None), (10**9 + 2 * i + 1, "first " + short, None)]
-    documents(spark, rows + ODD).write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r.component_id for r in queries.document_fingerprints(spark, str(tmp_path)).collect()}
+    docs = documents(spark, rows + ODD[1:])
+    similar = fingerprints.similar_documents(docs).withColumnRenamed("component_id", "label")
+    got = {r.doc_id: r.label for r in fingerprints.with_next(docs, similar).collect()}
     sets = {i: shingle_set(t, 5) for i, t, _ in rows}
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sets, 2):
@@ -189,7 +192,7 @@ def test_similar_documents_of_one_template_equal_brute_force(spark, tmp_path):
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = {i: new if g == old else g for i, g in group.items()}
     assert len(set(group.values())) > 20
-    assert got == group | {i: i for i, _, _ in ODD}
+    assert got == group | {i: i for i, _, _ in ODD[1:]}
 
 
 def test_url_rules_then_model(spark):

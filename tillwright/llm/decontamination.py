@@ -7,12 +7,12 @@ and a check of the passage's answer confirm what is close.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm.texts import blocks, word_hashes
@@ -27,6 +27,8 @@ COSINE = 0.7
 COVERED, ANSWERED = 0.6, 0.5
 #: Benchmark passages that are searched for at once; larger benchmarks take further rounds over the documents.
 PASSAGES = 10_000
+#: Windows that are compared with them at once.
+SLICE = 2_000
 
 
 class Vocabulary:
@@ -125,6 +127,21 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
     return len(first) - row.bit_count()
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(1e-9, np.linalg.norm(vectors, axis=1, keepdims=True))
+
+
+def _close(index: Index, wide: np.ndarray, narrow: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """(window, passage, cosine) of all close pairs. Short passages meet the narrow windows too. The windows are taken in
+    slices, so that a very long text needs no more memory than others."""
+    short = np.flatnonzero([len(w) <= (NARROW + 1) * STEP for w in index.words])
+    for first in range(0, len(wide), SLICE):
+        close = wide[first:first + SLICE] @ index.passages.T
+        close[:, short] = np.maximum(close[:, short], narrow[first:first + SLICE] @ index.passages[short].T)
+        for w, p in np.argwhere(close >= COSINE):
+            yield first + w, p, float(close[w, p])
+
+
 def _search(index: Index, texts: list[str]) -> Iterator[tuple[int, int, float, float, int]]:
     """(text, passage, cosine, covered, first word) for each window close to a passage that holds it."""
     hashes, offsets = word_hashes(texts)
@@ -143,18 +160,15 @@ def _search(index: Index, texts: list[str]) -> Iterator[tuple[int, int, float, f
     vectors = np.empty_like(sums)
     for column in np.ascontiguousarray(padded.reshape(-1, STEP).T):
         sums += np.take(index.terms, column, axis=0, out=vectors, mode="clip")
-    windows = sums.copy()
-    close = np.zeros((len(text), len(index.words)), np.float32)
-    short = np.array([len(w) <= (NARROW + 1) * STEP for w in index.words])
+    wide, narrow = sums.copy(), None
     for i in range(1, STEPS):
         same = text[i:] == text[:-i]
-        windows[:-i][same] += sums[i:][same]
-        if i + 1 in (NARROW, STEPS):
-            compared = short if i + 1 == NARROW else slice(None)
-            lengths = np.maximum(1e-9, np.linalg.norm(windows, axis=1, keepdims=True))
-            close[:, compared] = np.maximum(close[:, compared], windows / lengths @ index.passages[compared].T)
+        wide[:-i][same] += sums[i:][same]
+        if i + 1 == NARROW:
+            narrow = _units(wide)
+    wide = _units(wide)
     held = np.zeros(index.vocabulary.size + 1, bool)
-    for w, p in np.argwhere(close >= COSINE):
+    for w, p, cosine in _close(index, wide, narrow):
         passage = index.words[p]
         # A longer passage reaches beyond the window, and either may begin a step early.
         begin = max(offsets[text[w]], starts[w] - STEP)
@@ -168,7 +182,7 @@ def _search(index: Index, texts: list[str]) -> Iterator[tuple[int, int, float, f
         if shared >= COVERED:
             answer = passage[len(passage) - index.answers[p]:]
             if not len(answer) or common_subsequence(answer, region) >= ANSWERED * len(answer):
-                yield text[w], p, float(close[w, p]), shared, int(starts[w] - offsets[text[w]])
+                yield text[w], p, cosine, shared, int(starts[w] - offsets[text[w]])
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -180,14 +194,33 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and by itself. A benchmark of any size is searched for in blocks of bounded size.
     """
     docs = docs.select("doc_id", "text")
-    number = -(-benchmark.count() // PASSAGES)
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, covered double, cosine double, first_word int")
+    for i, index in enumerate(_indexes(benchmark)):
+        found = found.unionByName(_matches(docs, index)) if i else _matches(docs, index)
+    return found
+
+
+def passage_detector(benchmark: DataFrame) -> Callable[[Column | str], Column]:
+    """A function that tells of a text column whether each text holds a passage of benchmark (item_id, text)."""
+    shared = [benchmark.sparkSession.sparkContext.broadcast(index) for index in _indexes(benchmark)]
+
+    def holds(column: pd.Series) -> pd.Series:
+        found = np.zeros(len(column), bool)
+        for first, texts in blocks(column):
+            for index in shared:
+                found[[first + i for i, *_ in _search(index.value, texts)]] = True
+        return pd.Series(found)
+
+    return F.pandas_udf(holds, "boolean")
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[Index]:
+    number = -(-benchmark.count() // PASSAGES)
     for part in range(number):
         rows = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(number)) == part)
-        index = build_index(docs.sparkSession, rows.toPandas().sort_values(["item_id", "text"]))
+        index = build_index(benchmark.sparkSession, rows.toPandas().sort_values(["item_id", "text"]))
         if index is not None:
-            found = found.unionByName(_matches(docs, index)) if part else _matches(docs, index)
-    return found
+            yield index
 
 
 def _matches(docs: DataFrame, index: Index) -> DataFrame:

@@ -117,13 +117,14 @@ def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_shingles": sizes, "digest": digests, "bands": bands})
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text) for docs (doc_id, text, ...): the text of the document next in descending doc_id
-    order, and after the last one that of the first. Rows that share a doc_id follow one another by text; those
-    without one come last. Null texts count as empty.
-
-    Only the boundaries between ranges of ids reach Spark's driver. Every document moves once, to its range; the first
-    of a range is also sent to the range before it, as a guest.
+def with_next(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, next_text, label) for docs (doc_id, text, ...): next_text is the text of the document next in
+    descending doc_id order, and after the last one that of the first. Rows that share a doc_id follow one another by
+    text; those without one come last. Null texts count as empty. labels (doc_id, label) has one number for some
+    doc_ids; others get their doc_id.
+
+    Only the boundaries between ranges of ids reach Spark's driver. Every document moves once, to its range, and labels
+    travel the same way; the first document of a range is also sent to the range before it, as a guest.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = 4 * tasks
@@ -144,20 +145,31 @@ def with_next(docs: DataFrame) -> DataFrame:
         own = np.searchsorted(cuts, ids)
         return pd.Series([[o, visited[a]] if head[a] == i else [o] for o, a, i in zip(own, at, ids, strict=True)])
 
-    placed = docs.select("*", F.posexplode(ranges_of("id")).alias("guest", "part"))
-    ordered = placed.repartition(tasks, "part").sortWithinPartitions("part", "guest", F.desc("id"), F.desc("text"))
-    return ordered.select("doc_id", "text", "part", "guest").mapInPandas(
-        _pair_up, "doc_id long, text string, next_text string")
+    placed = docs.select("*", F.col("id").alias("label"), F.posexplode(ranges_of("id")).alias("guest", "part"))
+    notes = labels.where("doc_id is not null").select(
+        "doc_id", F.col("doc_id").alias("id"), F.lit(None).cast("string").alias("text"), "label", F.lit(0).alias("guest"),
+        range_of("doc_id").alias("part"))
+    ordered = placed.unionByName(notes).repartition(tasks, "part").sortWithinPartitions(
+        "part", "guest", F.desc("id"), F.desc_nulls_first("text"))
+    return ordered.mapInPandas(_pair_up, "doc_id long, text string, next_text string, label long")
 
 
 def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hand each row the text of the row after it in its range."""
-    held = None
+    """Give each document the label that stands before it, and the text of the document after it in its range."""
+    noted, label, held = None, None, None
     for batch in batches:
-        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        ids, labels, note = batch["id"].to_numpy(), batch["label"].to_numpy().copy(), batch["text"].isna().to_numpy()
+        last = np.maximum.accumulate(np.where(note, np.arange(len(batch)), -1))
+        labels = np.where((last >= 0) & (ids[last] == ids), labels[last], labels)
+        if noted is not None:
+            labels[(last < 0) & (ids == noted)] = label
+        if note.any():
+            noted, label = ids[last[-1]], labels[last[-1]]
+        rows = batch.assign(label=labels)[~note]
+        rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
         after = rows.shift(-1)
         real = (rows["guest"] == 0) & (after["part"] == rows["part"])
-        yield pd.DataFrame({"doc_id": rows["doc_id"], "text": rows["text"], "next_text": after["text"]})[real]
+        yield pd.DataFrame({"doc_id": rows["doc_id"], "text": rows["text"], "next_text": after["text"], "label": rows["label"]})[real]
         held = rows.iloc[-1:]
 
 

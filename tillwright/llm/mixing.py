@@ -2,7 +2,8 @@
 
 Weights live on a tree of groups, such as domain, language and source. A token budget flows from the root to the leaves;
 what a group cannot supply goes to its siblings, and only what they cannot supply either to the rest of the tree. Each
-leaf then delivers that many tokens from a seeded order of its documents, repeated in further epochs if need be.
+leaf then delivers that many tokens, to the nearest end of a document, from a seeded order of its documents, repeated in
+further epochs if need be.
 """
 
 from __future__ import annotations
@@ -68,9 +69,11 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
 
     levels names the groups of the tree from the top and how a document falls into them; null is a group like any
     other. The budget is `share` of all tokens (words) of docs, and a leaf supplies each document at most `epochs`
-    times. In each epoch a leaf has a new seeded order, of which it takes whole documents as long as their tokens fit.
+    times. In each epoch a leaf has a new seeded order, of which it takes whole documents up to the boundary nearest to
+    its budget; so what some leaves leave unused, others make up for.
     The choice depends on doc_id and text length only, not on how rows are partitioned; rows that share a doc_id stand
-    together. An empty text has no tokens and comes along with its place in the order. Weight 0 leaves a group out.
+    together. An empty text has no tokens and comes along with its place in the order. Weight 0 leaves a group out. A
+    column `epochs` of docs is replaced.
     """
     checkpoint_root(docs.sparkSession)
     names = [f"_mix_{name}" for name in levels]
@@ -97,11 +100,11 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
     placed = _join(placed, F.broadcast(ends) if small else ends, names, "left")
     here = slice_of(F.col("_place"))
     at_cut = (here == F.col("_cut._slice"))
-    # Within the slice where the budget ends, whole documents follow in order as long as they fit.
+    # Within the slice where the budget ends, documents follow in order if at least half of each fits.
     last = placed.where(at_cut).select(*names, "doc_id", "_place", F.col("_cut._room").alias("_room"), words.alias("n")).groupBy(
         *names, "_place", "_room").agg(F.sum("n").alias("n"))
     fits = last.withColumn("_end", F.sum("n").over(Window.partitionBy(*names).orderBy("_place"))).where(
-        F.col("_end") <= F.col("_room")).groupBy(*names).agg(F.max("_place").alias("_last")).checkpoint()
+        F.col("_end") - F.col("n") / 2 <= F.col("_room")).groupBy(*names).agg(F.max("_place").alias("_last")).checkpoint()
     placed = _join(placed, F.broadcast(fits) if small else fits, names, "left")
     extra = F.when(F.col("_cut").isNull() | (here < F.col("_cut._slice")), 1).when(
         at_cut & (F.col("_place") <= F.col("_last")), 1).otherwise(0)

@@ -24,7 +24,7 @@ from tillwright.session import checkpoint_root
 RETAINED, LISTED, RUN = 64, 40, 3
 #: A group is compared in blocks of about so many shingles (2 MB of hashes); each document counts for some more.
 BLOCK_SHINGLES, PER_DOCUMENT = 250_000, 50
-#: Up to so many documents (about 50 MB) a table of ids is broadcast to pick them; beyond, it is joined by shuffle.
+#: Up to so many rows (about 50 MB) a table of document ids is broadcast to a join with texts; beyond, both are shuffled.
 BROADCAST_DOCUMENTS = 1_000_000
 
 
@@ -66,7 +66,7 @@ def similar_components(docs: DataFrame, sketches: DataFrame, list_keys: Callable
     classes = members.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     same_set = members.join(classes, "digest").where("doc_id <> class_id").select(
         F.col("doc_id").alias("a"), F.col("class_id").alias("b"), "digest").distinct().checkpoint()
-    sets = _select(sketches.where("n_shingles > 0 and doc_id is not null"),
+    sets = pick(sketches.where("n_shingles > 0 and doc_id is not null"),
                    same_set.select(F.col("a").alias("doc_id"), "digest"), "left_anti")
     lists = list_keys(sets)
 
@@ -74,7 +74,7 @@ def similar_components(docs: DataFrame, sketches: DataFrame, list_keys: Callable
     groups = lists.join(heads, "key").select("head", "doc_id", "n").distinct().checkpoint()
     blocks_of = groups.groupBy("head").agg(F.ceil(F.sum(F.col("n") + PER_DOCUMENT) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     groups = groups.join(blocks_of, "head").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).checkpoint()
-    texts = _select(docs, groups.select("doc_id").distinct().checkpoint())
+    texts = pick(docs, groups.select("doc_id").distinct().checkpoint())
 
     # The head stands in every block, so that the components of the blocks can meet.
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -140,7 +140,8 @@ def _across_blocks(groups: DataFrame, components: DataFrame) -> DataFrame:
 
 def _links(parts: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Links (a, b) between members of each part of a group, fewer than it has members, checkpointed."""
-    return parts.join(texts, "doc_id").groupBy("head", "part").applyInPandas(
+    small = parts.count() <= BROADCAST_DOCUMENTS  # Then only the groups' texts move, once, to their part.
+    return (F.broadcast(parts) if small else parts).join(texts, "doc_id").groupBy("head", "part").applyInPandas(
         lambda rows: _join_components(rows, shingle, similarity), "a long, b long").distinct().checkpoint()
 
 
@@ -187,6 +188,6 @@ def _join_components(rows: pd.DataFrame, shingle: int, similarity: float) -> pd.
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _select(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+def pick(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose doc_id (and further columns of ids) stands in the checkpointed table ids, or does not."""
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_DOCUMENTS else ids, ids.columns, how)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillwright.llm import (
     clustering,
     decontamination,
-    fingerprints,
     language,
     language_model,
     licenses,
@@ -55,20 +54,6 @@ def corpus_likelihood(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document and of an edited form: its last third replaced by the start of the next document.
-    component_id is the smallest doc_id of its group of similar documents."""
-    docs = _documents(spark, folder)
-    size = F.length("text")
-    cut = F.floor(size / 3).cast("int")
-    edited = F.concat(F.col("text").substr(F.lit(1), size - cut), F.col("next_text").substr(F.lit(1), cut))
-    compared = fingerprints.with_next(docs).withColumn("edited", edited).select(
-        "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.compare("text", "edited", "next_text").alias("found")).select("doc_id", "n_chars", "edited_sha256", "found.*")
-    return compared.join(fingerprints.similar_documents(docs), "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id"))
-
-
 def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_documents(spark, folder), shingle=3, similarity=0.85)
@@ -114,11 +99,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """docs with secrets masked in their texts and n_chars renewed where a text changed."""
-    found = secret_scan.with_secrets(docs.select(*docs.columns), _trained_secrets(docs))
-    text = secret_scan.masked(F.col("text"), F.col("spans"))
-    changed = F.size("spans") > 0
-    return found.withColumn("text", text).withColumn(
-        "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # So no column can clash with those of the scan.
+    found = secret_scan.with_secrets(rows, _trained_secrets(docs)).withColumn(
+        "text", secret_scan.masked(F.col("text"), F.col("spans")))
+    renewed = {"text": F.col("text"),
+               "n_chars": F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))}
+    return found.select(*(renewed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ log-likelihood ratio.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,21 +87,21 @@ def _found(text: Column, pattern: str, kind: str, keep) -> Column:
 
     What lies between the matches and their own lengths give their places in code points.
     """
+    no_spans = F.array().cast("array<struct<start:int,end:int,kind:int>>")
     whole = F.lit(f"({pattern})")
     hits, gaps = F.regexp_extract_all(text, whole, 1), F.split(text, pattern, -1)
     inner = F.regexp_extract_all(text, whole, 3) if kind == "assign" else hits
     parts = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), inner.alias("inner"))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,kind:int,inner:string>>").alias("spans"))
+    start = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
 
     def step(so_far: Column, part: Column) -> Column:
         begin = so_far["end"] + F.length(part["gap"])
         end = begin + F.length(part["hit"])
-        return F.struct(end.alias("end"), F.concat(so_far["spans"], F.array(F.struct(
-            begin.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), part["inner"].alias("inner")))).alias("spans"))
+        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"))
+        spans = F.when(keep(part["inner"]), F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
+        return F.struct(end.alias("end"), spans.alias("spans"))
 
-    spans = F.aggregate(parts, start, step, lambda done: done["spans"])
-    spans = F.transform(F.filter(spans, lambda s: keep(s["inner"])), lambda s: F.struct(s["start"], s["end"], s["kind"]))
-    return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(F.array().cast("array<struct<start:int,end:int,kind:int>>"))
+    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(no_spans)
 
 
 def base_spans(text: Column) -> Column:
@@ -118,14 +119,15 @@ def _in_order(a: Column, b: Column) -> Column:
 def with_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     """docs with the columns base_spans and spans: array<struct<start, end, kind>>, places in code points, ends exclusive.
 
-    spans has all base spans and those random strings that overlap none of them. A null text counts as empty and has
-    no spans. Every text is read whole and by itself; nothing is shuffled.
+    spans has all base spans, and the random strings in what lies between them. A null text counts as empty and has no
+    spans. Every text is read whole and by itself; nothing is shuffled. Columns of these names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumn("base_spans", base_spans(whole)).withColumn(
-        "_random", _found(whole, CANDIDATE, "random", lambda s: s.rlike("[0-9]") & (ratio(s, ratios) >= MARGIN)))
-    added = F.filter("_random", lambda r: ~F.exists("base_spans", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", added), _in_order)).drop("_random")
+    found = docs.withColumn("base_spans", base_spans(whole))
+    # With blanks in place of the base spans, the remaining characters keep their places.
+    rest = masked(whole, F.col("base_spans"), lambda length, _: F.repeat(F.lit(" "), length))
+    random = _found(rest, CANDIDATE, "random", lambda s: ratio(s, ratios) >= MARGIN)
+    return found.withColumn("spans", F.array_sort(F.concat("base_spans", random), _in_order))
 
 
 def as_text(spans: Column) -> Column:
@@ -134,15 +136,19 @@ def as_text(spans: Column) -> Column:
         ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each run of overlapping spans replaced by a mask."""
+def _one_mask(length: Column, overlaps: Column) -> Column:
+    return F.when(overlaps, "").otherwise(MASK)
+
+
+def masked(text: Column, spans: Column, mask: Callable[[Column, Column], Column] = _one_mask) -> Column:
+    """The text with spans replaced: `mask` turns the length of what a span covers anew, and whether it overlaps an
+    earlier one, into text. By default a run of overlapping spans becomes one mask."""
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
 
     def step(done: Column, span: Column) -> Column:
-        inside = span["start"] < done["end"]
         gap = text.substr(done["end"] + 1, F.greatest(F.lit(0), span["start"] - done["end"]))
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"),
-                        F.when(inside, done["text"]).otherwise(F.concat(done["text"], gap, F.lit(MASK))).alias("text"))
+        fresh = F.greatest(F.lit(0), span["end"] - F.greatest(done["end"], span["start"]))
+        return F.struct(F.greatest(done["end"], span["end"]).alias("end"), F.concat(done["text"], gap, mask(fresh, span["start"] < done["end"])).alias("text"))
 
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
         spans, start, step, lambda done: F.concat(done["text"], text.substr(done["end"] + 1, F.length(text)))))
