@@ -75,7 +75,7 @@ def _right_vectors(passages: DataFrame, terms: int) -> np.ndarray:
                 for places, weights in zip(batch["places"], batch["weights"], strict=True):
                     total[places] += np.outer(weights, weights @ shared.value[places])
             used = np.flatnonzero(total.any(axis=1))
-            yield pd.DataFrame({"term": used, "v": list(total[used])})
+            yield pd.DataFrame({"term": used, "v": pd.Series(list(total[used]), dtype=object)})
 
         sums = passages.mapInPandas(project, "term int, v array<double>").groupBy("term").agg(
             F.array(*(F.sum(F.col("v")[i]) for i in range(width))).alias("v")).toPandas()
