@@ -11,37 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm import decontamination, language, near_duplicates, queries
-from tillwright.operators.keys import dense_ids
-from tillwright.session import new_run_folder
-
-#: Least part of a document's words that its main language has to have.
-MAIN_LANGUAGE = 0.5
+from tillwright.operators.keys import dense_ids, max_id
+from tillwright.session import checkpoint_root, new_run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without any letter and those in which no language has half of the words."""
+    """Drop texts whose language cannot be told, such as those without any letter; texts in several languages stay."""
     identify = language.language_of(language.train(docs), spark)
-    found = identify("text")
-    return docs.where((found["lang"] != language.UNDETERMINED) & (found["share"] >= MAIN_LANGUAGE))
+    return docs.where(identify("text")["lang"] != language.UNDETERMINED)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-duplicate texts keep the one with the smallest doc_id; of rows with the same doc_id and text, one.
 
-    Every text is judged by itself, also where texts share a doc_id or have none; those without come last.
+    Every text is judged by itself, also where texts share a doc_id or have none; those come after all others. Only their
+    rows are numbered anew, so that other texts need not move.
     """
+    checkpoint_root(spark)
+    shared = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
+    single = near_duplicates.pick(docs.where("doc_id is not null"), shared, "left_anti")
+    others = docs.where("doc_id is null").unionByName(near_duplicates.pick(docs, shared)).dropDuplicates(["doc_id", "text"])
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    numbered = dense_ids(docs.dropDuplicates(["doc_id", "text"]), order, "_row")
-    found = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    dropped = found.where("not kept").select(F.col("doc_id").alias("_row"))
-    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
+    row = next(name for i in range(len(docs.columns) + 1) if (name := f"row_{i}") not in docs.columns)
+    numbered = single.withColumn(row, F.col("doc_id")).unionByName(dense_ids(others, order, row, max_id(docs, "doc_id")))
+    found = near_duplicates.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    dropped = found.where("not kept").select(F.col("doc_id").alias(row)).checkpoint()
+    return near_duplicates.pick(numbered, dropped, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaked = decontamination.find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    holds_passage = decontamination.passage_detector(spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.where(~holds_passage("text"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
