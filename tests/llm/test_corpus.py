@@ -125,7 +125,20 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
             total += p
         assert got == pytest.approx(np.log(total))
     counts = language_model.expected_counts(model, samples)
-    assert counts.emits.sum() == pytest.approx(7) and counts.moves.sum() == pytest.approx(4)
+    start, moves, emits = np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3))
+    for text in samples:
+        symbols, paths = [*text, 0], {}
+        for path in itertools.product(range(3), repeat=len(symbols)):
+            paths[path] = model.start[path[0]] * np.prod([model.emits[s, i] for s, i in zip(symbols, path)]) * np.prod(
+                [model.moves[a, b] for a, b in zip(path, path[1:])])
+        for path, p in paths.items():
+            p /= sum(paths.values())
+            start[path[0]] += p
+            np.add.at(moves, (list(path[:-1]), list(path[1:])), p)
+            np.add.at(emits, (symbols, list(path)), p)
+    for got, want in ((counts.start, start), (counts.moves, moves), (counts.emits, emits)):
+        assert got == pytest.approx(want, abs=1e-5)
+    assert counts.fit == pytest.approx(language_model.log_likelihood(model, samples).sum(), rel=1e-5)
 
 
 def test_unigram_score_and_odd_rows(spark):
@@ -139,18 +152,33 @@ def test_unigram_score_and_odd_rows(spark):
     assert all(r.score < 0 for r in got.values())
 
 
-def test_every_training_round_counts_all_documents(spark):
+@pytest.mark.parametrize("frequent", [500_000, 2_000])
+def test_every_training_round_counts_all_documents(spark, monkeypatch, frequent):
+    """Also where rarer words share symbols, each word then with its part of the symbol's probability."""
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
     rows = [(i, " ".join(words(i, 3)), None) for i in range(9000)]
     got = {r.doc_id: r.score for r in language_model.score(documents(spark, rows), F.lit(True)).collect()}
     counts = Counter(w for _, t, _ in rows for w in t.encode().split())
-    symbols = language_model.Symbols(sorted(counts))
-    known = np.array([len(rows), *(counts[w] for w in sorted(counts)), *[0] * language_model.CLASSES]) + 0.5
+    common = sorted(w for w, c in counts.items() if c * frequent >= 4 * len(rows))
+    assert (len(common) == len(counts)) == (frequent == 500_000)
+    symbols = language_model.Symbols(common)
+    classes, kinds = Counter(), Counter()
+    for w, c in counts.items():
+        classes[symbols[w]] += c
+        kinds[symbols[w]] += 1
+    known = np.array([len(rows), *(classes[i] for i in range(1, symbols.size))]) + 0.5
     samples = [symbols.of(t) for _, t, _ in rows]
-    model = language_model.first_model(known / known.sum())
+    model, before = language_model.first_model(known / known.sum()), -np.inf
     for _ in range(language_model.ROUNDS):
-        model = language_model.next_model(language_model.expected_counts(model, samples), known / known.sum())
+        found = language_model.expected_counts(model, samples)
+        model = language_model.next_model(found, known / known.sum())
+        if language_model.converged(before, found.fit):
+            break
+        before = found.fit
+    part = {w: np.log10((c + 0.5) / (classes[symbols[w]] + 0.5 * (kinds[symbols[w]] + 1))) for w, c in counts.items() if w not in common}
     expected = language_model.log_likelihood(model, samples) / np.log(10)
-    assert [got[i] for i in range(len(rows))] == pytest.approx(expected.tolist())
+    expected += [sum(part.get(w, 0) for w in t.encode().split()) for _, t, _ in rows]
+    assert [got[i] for i in range(len(rows))] == pytest.approx(expected.tolist(), rel=1e-4)
 
 
 def test_fingerprints_and_neighbours(spark):

@@ -25,8 +25,11 @@ STATES = 8
 #: A word is frequent if it makes up at least one in so many training tokens, so there are no more frequent words.
 FREQUENT = 500_000
 CLASSES = 1024
-#: Rounds of training, each over all training documents.
-ROUNDS = 13
+#: Rounds of training at most, each over all training documents. Training ends when a round has improved their
+#: log-likelihood by less than this part.
+ROUNDS, TOLERANCE = 13, 1e-3
+#: Symbols whose texts advance together in training.
+TOGETHER = 500_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -55,6 +58,7 @@ class States:
     start: np.ndarray
     moves: np.ndarray
     emits: np.ndarray  # [symbol, state]
+    fit: float = 0.0  # Of expected counts: log-likelihood of the texts under the model that counted.
 
 
 def _by_time(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,11 +77,11 @@ def _by_time(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def log_likelihood(model: States, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log of the probability of each text's symbols and its end, by the scaled forward recursion."""
     symbols, alive, order, begins = _by_time(texts)
-    total = np.zeros(len(texts))
+    total, ones = np.zeros(len(texts)), np.ones(len(model.start))
     state = np.broadcast_to(model.start, (len(texts), len(model.start)))
     for t, n in enumerate(alive):
         state = (state[:n] @ model.moves if t else state[:n]) * model.emits[symbols[begins[t]:begins[t] + n]]
-        scale = state.sum(axis=1)
+        scale = state @ ones
         state /= scale[:, None]
         total[:n] += np.log(scale)
     out = np.empty(len(texts))
@@ -86,28 +90,39 @@ def log_likelihood(model: States, texts: list[np.ndarray]) -> np.ndarray:
 
 
 def expected_counts(model: States, texts: list[np.ndarray]) -> States:
-    """Expected starts, moves and emissions of the texts: the E step of Baum-Welch."""
+    """Expected starts, moves and emissions of the texts: the E step of Baum-Welch, in single precision with sums in
+    double. Both passes work in place on one row for each symbol."""
     symbols, alive, _, begins = _by_time(texts)
     k = len(model.start)
-    forward, scales = np.empty((len(symbols), k)), np.empty(len(symbols))
-    state = np.broadcast_to(model.start, (len(texts), k))
+    start, moves, emits = (x.astype(np.float32) for x in (model.start, model.moves, model.emits))
+    seen, forward = emits[symbols], np.empty((len(symbols), k), np.float32)
+    scales, ones = np.empty((len(symbols), 1), np.float32), np.ones((k, 1), np.float32)
+    state = np.broadcast_to(start, (len(texts), k))
     for t, n in enumerate(alive):
         here = slice(begins[t], begins[t] + n)
-        state = (state[:n] @ model.moves if t else state[:n]) * model.emits[symbols[here]]
-        scales[here] = state.sum(axis=1)
-        state /= scales[here, None]
-        forward[here] = state
-    moves, later = np.zeros((k, k)), np.ones((0, k))
+        state = np.multiply(state[:n] @ moves if t else state[:n], seen[here], out=forward[here])
+        state /= np.matmul(state, ones, out=scales[here])
+    seen /= scales
+    sums, back, later = np.zeros((k, k)), np.ascontiguousarray(moves.T), seen[:0]
     for t in range(len(alive) - 1, -1, -1):
-        n, here = alive[t], slice(begins[t], begins[t] + alive[t])
-        back = np.ones((n, k))
-        back[:len(later)] = later @ model.moves.T
+        # Texts that go on at the next place stand first; for the others nothing follows.
+        onward, ahead = slice(begins[t], begins[t] + len(later)), later @ back
+        forward[onward] *= ahead
+        seen[onward] *= ahead
+        later = seen[begins[t]:begins[t] + alive[t]]
         if t:
-            later = back * model.emits[symbols[here]] / scales[here, None]
-            moves += forward[begins[t - 1]:begins[t - 1] + n].T @ later
-        forward[here] *= back
-    emits = np.stack([np.bincount(symbols, forward[:, j], len(model.emits)) for j in range(k)], axis=1)
-    return States(forward[:alive[0]].sum(axis=0), moves * model.moves, emits)
+            sums += forward[begins[t - 1]:begins[t - 1] + alive[t]].T @ later
+    counts = np.zeros(len(emits) * k)
+    for first in range(0, len(symbols), TOGETHER):
+        part = slice(first, first + TOGETHER)
+        cells = symbols[part].astype(np.int64)[:, None] * k + np.arange(k)
+        counts += np.bincount(cells.ravel(), forward[part].ravel(), len(counts))
+    return States(forward[:alive[0]].sum(axis=0, dtype=float), sums * model.moves, counts.reshape(-1, k), float(np.log(scales.astype(float)).sum()))
+
+
+def converged(before: float, now: float) -> bool:
+    """Whether a round of training has brought less than `TOLERANCE`."""
+    return now - before < TOLERANCE * abs(now)
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,9 +235,11 @@ def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) ->
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         symbols = Symbols(words.value)
         for batch in batches:
-            yield pd.DataFrame({"symbols": [symbols.of(t) for t in batch["text"]]})
+            # Texts of about the same length advance together.
+            yield pd.DataFrame({"symbols": sorted((symbols.of(t) for t in batch["text"]), key=len)})
 
     documents = learned.select("text").mapInPandas(encode, "symbols array<int>").checkpoint()
+    before = -np.inf
     for _ in range(ROUNDS):
         now = spark.sparkContext.broadcast(model)
 
@@ -230,13 +247,13 @@ def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) ->
             total = None
             for batch in batches:
                 texts, held = [], 0
-                # Texts of about the same length advance together.
-                for i, text in enumerate(sorted(batch["symbols"], key=len)):
+                for i, text in enumerate(batch["symbols"]):
                     texts.append(np.asarray(text))
                     held += len(text)
-                    if held > 300_000 or i == len(batch) - 1:
+                    if held > TOGETHER or i == len(batch) - 1:
                         found = expected_counts(now.value, texts)
-                        found = np.concatenate([found.start[None], found.moves, found.emits])
+                        fit = np.full((1, STATES), found.fit / STATES)
+                        found = np.concatenate([fit, found.start[None], found.moves, found.emits])
                         total = found if total is None else total + found
                         texts, held = [], 0
             if total is not None:
@@ -245,9 +262,10 @@ def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) ->
 
         sums = documents.mapInPandas(count, "row int, n array<double>").groupBy("row").agg(
             F.array(*(F.sum(F.col("n")[j]) for j in range(STATES))).alias("n")).toPandas()
-        if sums.empty:
-            continue
-        n = np.zeros((1 + STATES + symbols.size, STATES))
+        n = np.zeros((2 + STATES + symbols.size, STATES))
         n[sums["row"]] = np.stack(sums["n"])
-        model = next_model(States(n[0], n[1:STATES + 1], n[STATES + 1:]), overall)
+        model = next_model(States(n[1], n[2:STATES + 2], n[STATES + 2:]), overall)
+        if converged(before, n[0].sum()):
+            break
+        before = n[0].sum()
     return model
