@@ -181,11 +181,15 @@ def test_every_training_round_counts_all_documents(spark, monkeypatch, frequent)
     assert [got[i] for i in range(len(rows))] == pytest.approx(expected.tolist(), rel=1e-4)
 
 
+def with_next(docs, labels):
+    return fingerprints.map_with_next(docs, labels, lambda rows: rows, "doc_id long, text string, next_text string, label long")
+
+
 def test_fingerprints_and_neighbours(spark):
     long = " ".join(words(1, 300))
     docs = documents(spark, [(i, f"text {i}", None) for i in range(50)] + [(60, long, None), (61, long, None), (62, long + " end", None), *ODD[1:]])
     labels = spark.createDataFrame([(7, -7), (60, 5), (None, 9), (1234, 1)], "doc_id long, label long")
-    paired = {r.doc_id: r for r in fingerprints.with_next(docs, labels).collect()}
+    paired = {r.doc_id: r for r in with_next(docs, labels).collect()}
     assert {i: r.label for i, r in paired.items()} == {i: i for i in paired} | {7: -7, 60: 5}
     ids = sorted(paired, reverse=True)
     assert all(paired[a].next_text == paired[b].text for a, b in zip(ids, ids[1:] + ids[:1], strict=True))
@@ -212,7 +216,7 @@ def test_similar_documents_of_one_template_equal_brute_force(spark):
         rows += [(10**9 + 2 * i, short, None), (10**9 + 2 * i + 1, "first " + short, None)]
     docs = documents(spark, rows + ODD[1:])
     similar = fingerprints.similar_documents(docs).withColumnRenamed("component_id", "label")
-    got = {r.doc_id: r.label for r in fingerprints.with_next(docs, similar).collect()}
+    got = {r.doc_id: r.label for r in with_next(docs, similar).collect()}
     sets = {i: shingle_set(t, 5) for i, t, _ in rows}
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sets, 2):

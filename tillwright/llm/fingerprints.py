@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,8 @@ SHINGLE = 5
 PERMUTATIONS = 64
 #: Rows of a band. 16 bands of 4 find a pair with a similarity of 0.8 with a probability of 0.9998.
 BAND = 4
+#: Neighbouring documents that are compared at once.
+AT_ONCE = 1000
 
 _random = np.random.default_rng(20_240)
 #: Universal hashing by multiply, add and shift: h(x) = (a x + b) mod 2^64 div 2^32, with odd a.
@@ -59,7 +61,7 @@ def likeness(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first == second).mean(axis=1)
 
 
-def text_fingerprints(texts: pd.Series) -> np.ndarray:
+def text_fingerprints(texts: Sequence[str]) -> np.ndarray:
     parts = [signatures(block) for _, block in blocks(texts)]
     return np.concatenate([np.empty((0, PERMUTATIONS), np.uint32), *parts])
 
@@ -117,11 +119,13 @@ def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_shingles": sizes, "digest": digests, "bands": bands})
 
 
-def with_next(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text, label) for docs (doc_id, text, ...): next_text is the text of the document next in
-    descending doc_id order, and after the last one that of the first. Rows that share a doc_id follow one another by
-    text; those without one come last. Null texts count as empty. labels (doc_id, label) has one number for some
-    doc_ids; others get their doc_id.
+def map_with_next(docs: DataFrame, labels: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What `function` makes of rows (doc_id, text, next_text, label), a bounded number at a time, for docs (doc_id,
+    text, ...).
+
+    next_text is the text of the document next in descending doc_id order, and after the last one that of the first.
+    Rows that share a doc_id follow one another by text; those without one come last. Null texts count as empty. labels
+    (doc_id, label) has one number for some doc_ids; others get their doc_id, and rows without one the least number.
 
     Only the boundaries between ranges of ids reach Spark's driver. Every document moves once, to its range, and labels
     travel the same way; the first document of a range is also sent to the range before it, as a guest.
@@ -151,7 +155,8 @@ def with_next(docs: DataFrame, labels: DataFrame) -> DataFrame:
         range_of("doc_id").alias("part"))
     ordered = placed.unionByName(notes).repartition(tasks, "part").sortWithinPartitions(
         "part", "guest", F.desc("id"), F.desc_nulls_first("text"))
-    return ordered.mapInPandas(_pair_up, "doc_id long, text string, next_text string, label long")
+    return ordered.mapInPandas(lambda batches: (
+        function(rows[i:i + AT_ONCE]) for rows in _pair_up(batches) for i in range(0, len(rows), AT_ONCE)), schema)
 
 
 def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,13 +178,8 @@ def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = rows.iloc[-1:]
 
 
-def compare(text: Column | str, edited: Column | str, other: Column | str) -> Column:
-    """(fingerprint, edited_fingerprint, near_edited, near_next): fingerprints of a text and its edited form, and the
-    likeness of the text to that form and to the other text."""
-    def found(texts: pd.Series, edited: pd.Series, others: pd.Series) -> pd.DataFrame:
-        own, changed, other = map(text_fingerprints, (texts, edited, others))
-        return pd.DataFrame({"fingerprint": as_hex(own), "edited_fingerprint": as_hex(changed),
-                             "near_edited": likeness(own, changed), "near_next": likeness(own, other)})
-
-    return F.pandas_udf(found, "fingerprint string, edited_fingerprint string, near_edited double, near_next double")(
-        text, edited, other)
+def compare(texts: Sequence[str], edited: Sequence[str], others: Sequence[str]) -> dict[str, Sequence]:
+    """Fingerprints of texts and of their edited forms, and the likeness of each text to that form and to another text."""
+    own, changed, other = map(text_fingerprints, (texts, edited, others))
+    return {"fingerprint": as_hex(own), "edited_fingerprint": as_hex(changed),
+            "near_edited": likeness(own, changed), "near_next": likeness(own, other)}
