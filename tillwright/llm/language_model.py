@@ -28,6 +28,8 @@ CLASSES = 1024
 #: Rounds of training at most, each over all training documents. Training ends when a round has improved their
 #: log-likelihood by less than this part.
 ROUNDS, TOLERANCE = 13, 1e-3
+#: Distinct words that a task counts before it hands them on.
+COUNTED = 300_000
 #: Symbols whose texts advance together in training.
 TOGETHER = 500_000
 
@@ -50,7 +52,7 @@ class Symbols(dict):
 
     def of(self, text: str) -> np.ndarray:
         words = words_of(text)
-        return np.fromiter((self[w] for w in words), np.int32, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 @dataclass
@@ -126,11 +128,33 @@ def converged(before: float, now: float) -> bool:
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = Counter()
     for batch in batches:
-        counts = Counter()
         for _, texts in blocks(batch["text"]):
             counts.update(words_of("\n".join(texts)))
-        yield pd.DataFrame({"word": list(counts), "c": list(counts.values())})
+            if len(counts) > COUNTED:
+                yield pd.DataFrame({"word": list(counts), "c": list(counts.values())})
+                counts.clear()
+    yield pd.DataFrame({"word": list(counts), "c": list(counts.values())})
+
+
+def _encoded(docs: DataFrame, symbols: Symbols) -> DataFrame:
+    """(doc_id, training, copy, symbols) for docs (doc_id, training, text); copy is a hash of the text. Texts of about the
+    same length stand together."""
+    words = docs.sparkSession.sparkContext.broadcast(list(symbols))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols = Symbols(words.value)
+        for batch in batches:
+            found = [symbols.of(t) for t in batch["text"].to_pylist()]
+            order = np.argsort([len(t) for t in found], kind="stable")
+            ends = np.cumsum([0, *(len(found[i]) for i in order)], dtype=np.int32)
+            arrays = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *(found[i] for i in order)])))
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(order)) for c in ("doc_id", "training", "copy")), arrays],
+                                             ["doc_id", "training", "copy", "symbols"])
+
+    return docs.select("doc_id", "training", F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, training boolean, copy long, symbols array<int>")
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -159,24 +183,24 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     for r in counts.where(rare).groupBy(of_class.alias("k")).agg(F.sum("c"), F.count("*")).collect():
         classes[:, r[0]] = r[1:]
     known = np.concatenate([[ends], frequent["c"].to_numpy(float), classes[0]])
-    model = _fit(learned, ends, symbols, known)
+    encoded = _encoded(docs, symbols).checkpoint()
+    model = _fit(encoded.where("training").select("symbols"), symbols, known) if ends else first_model(_smoothed(known))
 
     unigram = np.log10((known + 0.5) / (total + 0.5 * (kinds + 1)))
-    shared = spark.sparkContext.broadcast((symbols.first_class, list(symbols), model, unigram, ends > 0))
+    shared = spark.sparkContext.broadcast((symbols.first_class, list(symbols), model, unigram))
 
     @F.pandas_udf("n_tokens long, n_rare long, base double, states double")
     def of_text(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        first_class, words, model, unigram, ended = shared.value
-        symbols = Symbols(words)
+        first_class, _, model, unigram = shared.value
         for part in parts:
-            texts = [symbols.of(t) for _, block in blocks(part) for t in block]
+            texts = [np.asarray(t) for t in part]
             common = [t[t < first_class] for t in texts]
             yield pd.DataFrame({
                 "n_tokens": [len(t) + 1 for t in texts], "n_rare": [len(t) - len(c) for t, c in zip(texts, common, strict=True)],
                 "base": [unigram[c].sum() + unigram[0] for c in common],
                 "states": log_likelihood(model, texts) / np.log(10) if texts else []})
 
-    whole = docs.select("doc_id", "training", F.xxhash64("text").alias("copy"), of_text("text").alias("t")).select(
+    whole = encoded.select("doc_id", "training", "copy", of_text("symbols").alias("t")).select(
         "doc_id", "training", "copy", "t.*")
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,22 +247,14 @@ def next_model(n: States, overall: np.ndarray) -> States:
     return States((n.start + 1) / (n.start + 1).sum(), (n.moves + 0.1) / (n.moves + 0.1).sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def _fit(learned: DataFrame, size: int, symbols: Symbols, known: np.ndarray) -> States:
-    """Baum-Welch, every round over all documents. Their symbols are stored once, for all rounds."""
-    overall = (known + 0.5) / (known + 0.5).sum()
-    model = first_model(overall)
-    if not size:
-        return model
-    spark = learned.sparkSession
-    words = spark.sparkContext.broadcast([w for w, _ in sorted(symbols.items(), key=lambda x: x[1])])
+def _smoothed(known: np.ndarray) -> np.ndarray:
+    return (known + 0.5) / (known + 0.5).sum()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols = Symbols(words.value)
-        for batch in batches:
-            # Texts of about the same length advance together.
-            yield pd.DataFrame({"symbols": sorted((symbols.of(t) for t in batch["text"]), key=len)})
 
-    documents = learned.select("text").mapInPandas(encode, "symbols array<int>").checkpoint()
+def _fit(documents: DataFrame, symbols: Symbols, known: np.ndarray) -> States:
+    """Baum-Welch over documents (symbols), all of them in every round."""
+    spark, overall = documents.sparkSession, _smoothed(known)
+    model = first_model(overall)
     before = -np.inf
     for _ in range(ROUNDS):
         now = spark.sparkContext.broadcast(model)
