@@ -167,7 +167,7 @@ def test_every_training_round_counts_all_documents(spark, monkeypatch, frequent)
         classes[symbols[w]] += c
         kinds[symbols[w]] += 1
     known = np.array([len(rows), *(classes[i] for i in range(1, symbols.size))]) + 0.5
-    samples = [symbols.of(t) for _, t, _ in rows]
+    samples = [symbols.of(t.encode().split()) for _, t, _ in rows]
     model, before = language_model.first_model(known / known.sum()), -np.inf
     for _ in range(language_model.ROUNDS):
         found = language_model.expected_counts(model, samples)

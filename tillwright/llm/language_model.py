@@ -50,8 +50,7 @@ class Symbols(dict):
     def __missing__(self, word: bytes) -> int:
         return self.first_class + zlib.crc32(word[-3:]) % CLASSES
 
-    def of(self, text: str) -> np.ndarray:
-        words = words_of(text)
+    def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
@@ -139,22 +138,28 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _encoded(docs: DataFrame, symbols: Symbols) -> DataFrame:
-    """(doc_id, training, copy, symbols) for docs (doc_id, training, text); copy is a hash of the text. Texts of about the
-    same length stand together."""
+    """(doc_id, training, copy, symbols, rare) for docs (doc_id, training, text); copy is a hash of the text, rare has the
+    words that share symbols. Texts of about the same length stand together."""
     words = docs.sparkSession.sparkContext.broadcast(list(symbols))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols = Symbols(words.value)
         for batch in batches:
-            found = [symbols.of(t) for t in batch["text"].to_pylist()]
-            order = np.argsort([len(t) for t in found], kind="stable")
-            ends = np.cumsum([0, *(len(found[i]) for i in order)], dtype=np.int32)
-            arrays = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *(found[i] for i in order)])))
-            yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(order)) for c in ("doc_id", "training", "copy")), arrays],
-                                             ["doc_id", "training", "copy", "symbols"])
+            texts = [words_of(t) for t in batch["text"].to_pylist()]
+            order = np.argsort([len(words) for words in texts], kind="stable")
+            found = [symbols.of(texts[i]) for i in order]
+            rare = [[texts[i][at] for at in np.flatnonzero(f >= symbols.first_class)] for i, f in zip(order, found, strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                *(batch[c].take(pa.array(order)) for c in ("doc_id", "training", "copy")),
+                _lists(np.concatenate([np.empty(0, np.int32), *found]), found, pa.int32()),
+                _lists([w for words in rare for w in words], rare, pa.binary())], ["doc_id", "training", "copy", "symbols", "rare"])
 
     return docs.select("doc_id", "training", F.xxhash64("text").alias("copy"), "text").mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, training boolean, copy long, symbols array<int>")
+        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, training boolean, copy long, symbols array<int>, rare array<binary>")
+
+
+def _lists(values: np.ndarray | list, parts: list, kind: pa.DataType) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)], dtype=np.int32)), pa.array(values, kind))
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -187,11 +192,11 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     model = _fit(encoded.where("training").select("symbols"), symbols, known) if ends else first_model(_smoothed(known))
 
     unigram = np.log10((known + 0.5) / (total + 0.5 * (kinds + 1)))
-    shared = spark.sparkContext.broadcast((symbols.first_class, list(symbols), model, unigram))
+    shared = spark.sparkContext.broadcast((symbols.first_class, model, unigram))
 
     @F.pandas_udf("n_tokens long, n_rare long, base double, states double")
     def of_text(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        first_class, _, model, unigram = shared.value
+        first_class, model, unigram = shared.value
         for part in parts:
             texts = [np.asarray(t) for t in part]
             common = [t[t < first_class] for t in texts]
@@ -203,17 +208,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     whole = encoded.select("doc_id", "training", "copy", of_text("symbols").alias("t")).select(
         "doc_id", "training", "copy", "t.*")
 
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = frozenset(shared.value[1])
-        for batch in batches:
-            for first, texts in blocks(batch["text"].to_pylist(), 1_000_000):
-                found = [[w for w in words_of(t) if w not in frequent] for t in texts]
-                rows = pa.array(np.repeat(np.arange(first, first + len(texts)), [len(f) for f in found]))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["copy"].take(rows), pa.array(
-                    [w for f in found for w in f], pa.binary())], ["doc_id", "copy", "word"])
-
-    others = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
-        rare_words, docs.select("doc_id", F.lit(0).cast("long").alias("copy"), F.lit(b"").alias("word")).schema)
+    others = encoded.select("doc_id", "copy", F.explode("rare").alias("word"))
     in_class = F.array(*(F.lit(float(x)) for x in np.log10(classes[0] + 0.5 * (classes[1] + 1))))
     seen = F.coalesce("c", F.lit(0))
     summed = others.join(counts.where(rare), "word", "left").select(
