@@ -19,7 +19,6 @@ from tillwright.llm import (
     mixing,
     near_duplicates,
     quality,
-    queries,
     secret_scan,
     texts,
     url_filter,
