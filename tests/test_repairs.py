@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from tests.test_golden import ROWS, TODAY, _inv, _raw_line, _scenario_warehouse
 from tillwright import jobs, schemas
-from tillwright.plans import history, loads, repairs
+from tillwright.plans import history, loads, mart, repairs
 from tillwright.plans.warehouse import Warehouse
 from tillwright.sources.tables import TableFolder
 
 D = dt.date
 CASES = {
+    "mart_rollup_by_week": (jobs.mart_rollup_by_week, mart.MART_ROLLUP_BY_WEEK_SQL),
     "load_gap_repair": (jobs.load_gap_repair, repairs.LOAD_GAP_REPAIR_SQL),
     "mart_delta_load": (jobs.mart_delta_load, repairs.MART_DELTA_LOAD_SQL),
     "customer_history_merge": (jobs.customer_history_merge, history.CUSTOMER_HISTORY_MERGE_SQL),

@@ -35,6 +35,10 @@ def sales_by_city_line_tier_year(spark: SparkSession, folder: str) -> DataFrame:
     return mart.sales_by_city_line_tier_year(_mart_over_calendar(spark, TableFolder(spark, folder)))
 
 
+def mart_rollup_by_week(spark, folder):
+    return mart.mart_rollup_by_week(_mart_over_calendar(spark, TableFolder(spark, folder)))
+
+
 def dim_customer(spark, folder):
     t = TableFolder(spark, folder)
     return star.dim_customer(t.shoppers, t.invoices)
