@@ -227,13 +227,53 @@ def test_similar_documents_of_one_template_equal_brute_force(spark):
 
 
 def test_url_rules_then_model(spark):
-    pages = spark.createDataFrame([(1, "http://A.example.org/es/1?x"), (2, "https://x.com/de"), (3, "http://casino-bonus.net/win"), (4, None), (5, "no url"), (6, "http://blog.garden.net/en/5")],
+    pages = spark.createDataFrame([(1, "http://A.example.org/es/1?x"), (2, "https://x.com/de"), (3, "http://casino-bonus.net/win"), (4, None), (5, "no url"), (6, "http://blog.garden.net/en/5"),
+                                   (7, "http://plain.org?q"), (8, "http://plain.org/")],
                                   "page_id long, url string")
     model = url_filter.train(url_filter.labelled_urls(spark))
     got = {r.page_id: r for r in url_filter.judge(pages, [("org/", "allow"), ("example.org/es/", "block"), ("com/de", "block")], model).collect()}
     assert (got[1].host, got[1].path, got[1]["rule"], got[1].verdict) == ("a.example.org", "/es/1", "example.org/es/", "block")
     assert (got[2].verdict, got[3].verdict, got[6].verdict) == ("block", "block", "allow")
     assert (got[4].host, got[4].path, got[5].host, got[4]["rule"]) == ("", "", "", None)
+    assert (got[7].path, got[7]["rule"], got[8]["rule"]) == ("", None, "org/")
+
+
+def test_url_model_on_addresses_it_has_not_seen(spark):
+    # Made-up addresses, none of them among those the model learns from.
+    blocked = """mega-casino.example/bonus casino-games.example/en poker-bets.example/play cheap-viagra.example/order slots-jackpot.example
+        free-porn-videos.example/new buy-replica-watches.example/sale payday-loans-online.example/apply xxx-cams.example/live
+        sports-betting-odds.example/today""".split()
+    allowed = """botany.example/plants/moss www.city-council.example/minutes/2021 orchestra.example/concerts blog.woodwork.example/chairs
+        swimming.example/lessons geology.example/en/rocks maps.example/france/lyon library.example/opening-hours
+        physics.example/papers/77 kindergarten.example/contact""".split()
+    rows = [(i, f"https://{u}") for i, u in enumerate(blocked + allowed)]
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    got = {r.page_id: r.verdict for r in url_filter.judge(spark.createDataFrame(rows, "page_id long, url string"), [], model).collect()}
+    right = sum(got[i] == ("block" if i < len(blocked) else "allow") for i in got)
+    assert len(got) == 20 and right >= 18
+
+
+def plain_rule(url, rules):
+    """Host, path and longest fitting rule, by string search."""
+    if url is None or "://" not in url:
+        return "", "", None
+    rest = url.split("://", 1)[1]
+    end = min([rest.find(c) for c in "?#" if c in rest], default=len(rest))
+    cut = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
+    host, path = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in rest[:cut]), rest[cut:max(cut, end)]
+    fits = [r for r, _ in rules if ("." + host).endswith("." + r.split("/", 1)[0]) and path.startswith("/" + r.split("/", 1)[1])]
+    return host, path, max(fits, key=len, default=None)
+
+
+def test_url_rules_equal_a_plain_search(spark):
+    rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow")]
+    hosts = ["Example.ORG", "a.example.org", "notexample.org", "org", "x.com", "com.x", "", "É.org"]
+    ends = ["", "/", "/es/", "/es", "/en/12", "/fr/?q=/es/", "?/es/", "#/en/1", "/a#b?c", "/a://b", "/" + "x" * 100000]
+    urls = [f"{s}{h}{e}" for s in ("http://", "://", "") for h in hosts for e in ends] + [None, "", "http:/x.org/", "a\n://x.org/es/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    got = {r.page_id: (r.host, r.path, r["rule"]) for r in url_filter.judge(pages, rules, model).collect()}
+    assert got == {i: plain_rule(u, rules) for i, u in enumerate(urls)}
 
 
 def test_licences(spark):
@@ -243,6 +283,25 @@ def test_licences(spark):
     assert [g[:3] for g in got] == [(1, "MIT", 1), (2, "MIT", 2)]
 
 
+def test_licence_notices_of_a_family_are_told_apart():
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; {}"
+    later = "either version {} of the License, or (at your option) any later version."
+    notices = {
+        gnu.format("General Public License", "version 2 of the License."): "GPL-2.0-only",
+        gnu.format("General Public License", later.format(2)): "GPL-2.0-or-later",
+        gnu.format("General Public License", later.format(3)): "GPL-3.0-or-later",
+        gnu.format("Lesser General Public License", later.format("2.1")): "LGPL-2.1-or-later",
+        gnu.format("Lesser General Public License", later.format(3)): "LGPL-3.0-or-later",
+        gnu.format("Affero General Public License", later.format(3)): "AGPL-3.0-or-later",
+        "Licensed under the ISC License.": "ISC", "Licensed under CC0 1.0.": "CC0-1.0", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+    }
+    for notice, name in notices.items():
+        names = [n for n, _ in licenses.known_sentences("Some words. " + notice.replace(" ", "\n", 3) + " More.")]
+        assert [(n, size) for n, _, size in licenses.match_rules(names)] == [(name, len(names))]
+    every = [s for _, rule in licenses.RULES for s in rule]
+    assert set(every) == set(licenses.SENTENCES)
+
+
 def test_budgets_go_to_siblings_before_ancestors(spark):
     supply = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", None, 1000)], "top string, low string, capacity long")
     got = {(r.top, r.low): r.budget for r in mixing.leaf_budgets(supply, ["top", "low"], {("a", "x"): 3.0}, 200).collect()}

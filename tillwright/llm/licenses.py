@@ -29,6 +29,16 @@ SENTENCES = {
     "gpl-free-software": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     "gpl-version-3": "either version 3 of the License, or (at your option) any later version.",
     "gpl-version-2": "either version 2 of the License, or (at your option) any later version.",
+    "gpl-version-2-only": "version 2 of the License",
+    "gpl-2-licensed": "This work is licensed under the GNU General Public License, version 2.",
+    "gpl-2-terms": "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "lgpl-free-software": "is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "lgpl-version-2.1": "either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-3-licensed": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "agpl-free-software": "is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "agpl-3-licensed": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "isc-permission": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-licensed": "Licensed under the ISC License.",
     "bsd-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -38,6 +48,12 @@ SENTENCES = {
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
     "cc-by-4-long": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-nc-4-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by-sa-4-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc-by-nd-4": "Licensed under CC BY-ND 4.0.",
+    "cc-by-nd-4-long": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "cc0-licensed": "Licensed under CC0 1.0.",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to this work",
+    "cc0-waiver-long": "has dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
     "mpl-2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
@@ -51,10 +67,18 @@ RULES = [
     ("Apache-2.0", ("apache-2-notice", "apache-2-compliance", "apache-2-copy")),
     ("GPL-3.0", ("gpl-3-licensed",)), ("GPL-3.0-or-later", ("gpl-free-software", "gpl-version-3")),
     ("GPL-2.0-or-later", ("gpl-free-software", "gpl-version-2")), ("GPL", ("gpl-free-software",)),
+    ("GPL-2.0-only", ("gpl-free-software", "gpl-version-2-only")), ("GPL-2.0-only", ("gpl-2-terms",)),
+    ("GPL-2.0", ("gpl-2-licensed",)),
+    ("LGPL-2.1-or-later", ("lgpl-free-software", "lgpl-version-2.1")), ("LGPL", ("lgpl-free-software",)),
+    ("LGPL-3.0-or-later", ("lgpl-free-software", "gpl-version-3")), ("LGPL-3.0", ("lgpl-3-licensed",)),
+    ("AGPL-3.0-or-later", ("agpl-free-software", "gpl-version-3")), ("AGPL", ("agpl-free-software",)),
+    ("AGPL-3.0", ("agpl-3-licensed",)), ("ISC", ("isc-permission",)), ("ISC", ("isc-licensed",)),
     ("BSD-2-Clause", ("bsd-redistribution", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-redistribution", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("CC-BY-4.0", ("cc-by-4",)), ("CC-BY-4.0", ("cc-by-4-long",)), ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4-long",)), ("CC-BY-SA-4.0", ("cc-by-sa-4",)), ("MPL-2.0", ("mpl-2-notice",)),
+    ("CC-BY-NC-4.0", ("cc-by-nc-4-long",)), ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
+    ("CC-BY-SA-4.0", ("cc-by-sa-4-long",)), ("CC-BY-ND-4.0", ("cc-by-nd-4",)), ("CC-BY-ND-4.0", ("cc-by-nd-4-long",)),
+    ("CC0-1.0", ("cc0-licensed",)), ("CC0-1.0", ("cc0-waiver",)), ("CC0-1.0", ("cc0-waiver-long",)), ("MPL-2.0", ("mpl-2-notice",)),
     ("Unlicense", ("unlicense",)),
 ]
 

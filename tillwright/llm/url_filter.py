@@ -28,16 +28,15 @@ replica-watches.example/sale fake-handbags.example/cheap free-download-crack.exa
 
 #: Made-up addresses of ordinary sites.
 ALLOWED = """
-city-library.example/catalog/12 blog.anderson.example/en/2019 news.daily.example/world/article www.university.example/research
-docs.python-guide.example/tutorial shop.garden.example/tools recipes.kitchen.example/bread museum.example/fr/expositions
-forum.cycling.example/topic/331 www.weather.example/de/berlin hospital.example/contact school.example/lessons/math
-wiki.history.example/es/roma travel.example/en/4031 music.example/albums science.example/papers/2020 gov.example/forms
-m.theatre.example/en/776.html www.thornton.example/about blog.stone.example/fr/88 rivers.example/maps/north
-www.carpentry.example/how-to m.astronomy.example/en/5120 translation.example/de/woerter birds.example/species/heron
-www.tendering.example/en/201/ law.example/cases/1998 blog.tennis.example/results chess.example/openings
+city-library.example/catalogue/novels news.daily.example/world/election-results www.university.example/research/physics
+forum.cycling.example/topic/331 www.weather.example/forecast/berlin hospital.example/contact school.example/lessons/math
+wiki.history.example/roman-empire travel.example/guides/lisbon music.example/albums science.example/papers/2020 gov.example/forms
+theatre.example/programme/autumn thornton-and-sons.example/about blog.stone-carving.example/2019/05/first-steps rivers.example/maps/north
+www.carpentry.example/how-to observatory.example/tonight translation.example/de/woerter birds.example/species/heron
+tenders.example/notices/201 law.example/cases/1998 tennis-club.example/results chess.example/openings
 engineering.example/bridges www.farming.example/soil photo.example/gallery/7 radio.example/programme railway.example/timetable
-m.thereon.example/fr/3310 www.ingesting.example/de/54 insurance.example/help bakery.example/menu parliament.example/debates
-literature.example/authors astro.example/en/9071?page=2 dictionary.example/en/word health.example/advice charity.example/donate
+shop.garden-tools.example/spades museum.example/en/visit insurance.example/help bakery.example/menu parliament.example/debates
+literature.example/authors docs.database.example/manual/index.html dictionary.example/en/word health.example/advice charity.example/donate
 """.split()
 
 
@@ -74,7 +73,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], model: PipelineMod
     """(page_id, host, path, rule, verdict, block_score) for every row of pages (page_id, url, ...).
 
     A rule is (`host/path`, `allow` or `block`). It fits its host and all subdomains if the path starts with its path;
-    of several the longest wins, of equally long ones the first. Where no rule fits, the model blocks from a
+    of several the longest wins, of equally long ones the first. A URL without a path fits none. Where no rule fits, the model blocks from a
     probability of 0.5. URLs without a host are judged by the model like any other. Other columns are not read.
     """
     host, path = host_and_path("url")
@@ -83,8 +82,6 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], model: PipelineMod
     for text, decision in sorted(rules, key=lambda r: len(r[0]), reverse=True)[::-1]:
         on, _, start = text.partition("/")
         fits = ((F.col("host") == on) | F.col("host").endswith("." + on)) & F.col("path").startswith("/" + start)
-        if not start:
-            fits = (F.col("host") == on) | F.col("host").endswith("." + on)
         rule, verdict = F.when(fits, text).otherwise(rule), F.when(fits, decision).otherwise(verdict)
     score = vector_to_array("url_probability")[1]
     return model.transform(pages).select(
