@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import schemas
-from tillwright.plans import approx, checks, feed, history, loads, mart, normalize, repairs, reports, star
+from tillwright.plans import approx, checks, deliveries, feed, history, loads, mart, normalize, repairs, reports, star
 from tillwright.plans.warehouse import Warehouse
 from tillwright.session import new_run_folder, session_time_zone
 from tillwright.settings import STATUS_OK
@@ -92,6 +92,11 @@ def active_customers_by_month(spark, folder):
     return reports.active_customers_by_month(TableFolder(spark, folder).invoices)
 
 
+def customer_cohort_retention(spark, folder):
+    t = TableFolder(spark, folder)
+    return reports.customer_cohort_retention(t.invoices, t.products)
+
+
 def hot_product_share(spark, folder):
     return reports.hot_product_share(TableFolder(spark, folder).invoices)
 
@@ -372,6 +377,12 @@ def mart_delta_load(spark, folder):
     return repairs.load_delta(wh, TableFolder(spark, folder).invoice_feed)
 
 
+def feed_file_ledger(spark, folder):
+    """The feed's files merged into the invoices, each once; what each of them brought."""
+    wh = Warehouse.from_export(spark, folder, "files")
+    return deliveries.load_files(wh, TableFolder(spark, folder).invoice_feed)
+
+
 def quarantine_replay(spark, folder):
     """Failing feed lines, held back and then corrected; those that pass."""
     wh = Warehouse.from_export(spark, folder, "replay")

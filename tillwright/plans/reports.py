@@ -94,6 +94,24 @@ def active_customers_by_month(invoices):
             .select("month", "active_customers", F.coalesce("new_customers", F.lit(0)).alias("new_customers")))
 
 
+def customer_cohort_retention(invoices, products):
+    """Customers by the month of their first sale: how many bought in each later month, and for how much.
+
+    Sales without a customer count as those of one unknown customer.  Both windows run over aggregated rows, of which a
+    customer or a cohort has at most one for each month of the calendar.
+    """
+    monthly = (sales(invoices, products).groupBy("customer_id", F.trunc("date", "month").alias("_month"))
+               .agg(F.sum("total").alias("_revenue")))
+    cohorts = monthly.withColumn("_first", F.min("_month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("_month", "_first").cast("int")
+    per = (cohorts.groupBy(month_text(F.col("_first")).alias("cohort"), since.alias("months_since"))
+           .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("_revenue").cast("decimal(28,4)").alias("revenue")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return per.withColumn("cohort_customers", size).select(
+        "cohort", "months_since", "cohort_customers", "active_customers",
+        _ratio(F.col("active_customers"), F.col("cohort_customers")).alias("retention"), "revenue")
+
+
 def hot_product_share(invoices, threshold: float = 0.01):
     per = invoices.groupBy("product_id").agg(F.count(F.lit(1)).alias("invoices"))
     total = invoices.agg(F.count(F.lit(1)).alias("_n"))
@@ -273,6 +291,15 @@ SELECT month, count(DISTINCT customer_id) AS active_customers, coalesce(any_valu
 FROM d LEFT JOIN f USING (month) GROUP BY month
 """
 
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH s AS (SELECT coalesce(customer_id, -1) AS customer, date_trunc('month', date) AS month, total FROM ({SALES_SQL}) x),
+f AS (SELECT customer, min(month) AS first FROM s GROUP BY 1),
+n AS (SELECT first, count(*) AS cohort_customers FROM f GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort, datediff('month', first, month) AS months_since, cohort_customers,
+  count(DISTINCT customer) AS active_customers, count(DISTINCT customer) / cohort_customers AS retention, {_REV} AS revenue
+FROM s JOIN f USING (customer) JOIN n USING (first) GROUP BY first, month, cohort_customers
+"""
+
 HOT_PRODUCT_SHARE_SQL = """
 SELECT product_id, count(*) AS invoices, count(*) / (SELECT count(*) FROM invoices) AS share
 FROM invoices GROUP BY product_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM invoices)

@@ -46,6 +46,7 @@ TABLES: dict[str, TableSpec] = {
     "nds.product_line": TableSpec(schemas.PRODUCT_LINE, "product_line_id"),
     "nds.product": TableSpec(schemas.PRODUCT, "product_id"),
     "nds.invoice": TableSpec(schemas.INVOICE, "invoice_id", "date"),
+    "nds.invoice_arrival": TableSpec(schemas.INVOICE_ARRIVAL, "invoice_id", "received_at"),
     "nds.customer_history": TableSpec(schemas.CUSTOMER_HISTORY, "version_id"),
     "nds.holiday": TableSpec(schemas.HOLIDAY, "holiday_date"),
     "stage.invoice_lines": TableSpec(schemas.TYPED_FEED, None, "date"),
@@ -58,6 +59,8 @@ TABLES: dict[str, TableSpec] = {
     "meta.meta_dds_loads": TableSpec(schemas.LOAD_AUDIT),
     "meta.load_errors": TableSpec(schemas.LOAD_ERRORS),
     "meta.feed_rejects": TableSpec(QUARANTINE),
+    "meta.feed_files": TableSpec(schemas.FEED_FILE, "source_file"),
+    "meta.file_rejects": TableSpec(QUARANTINE, "source_file", "received_at"),
     "meta.held_lines": TableSpec(schemas.HELD_LINE),
     "meta.change_rejects": TableSpec(CHANGE_REJECTS),
 }

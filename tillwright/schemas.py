@@ -55,6 +55,10 @@ CUSTOMER_SLOT = _struct(("customer_type", T.StringType()), ("gender", T.StringTy
 CUSTOMER_QUANTITY = _struct(("customer_id", T.LongType()), ("lifetime_quantity", T.LongType()))
 # Feed lines as they came, with what is wrong with them.
 HELD_LINE = T.StructType(list(RAW_FEED.fields) + [T.StructField("reason", T.StringType(), True)])
+# What each delivered file brought, and the arrival that each invoice's values come from.
+FEED_FILE = _struct(("source_file", T.StringType()), ("lines", T.LongType()), ("rejected", T.LongType()),
+                    ("added", T.LongType()), ("resent", T.LongType()))
+INVOICE_ARRIVAL = _struct(("invoice_id", T.StringType()), ("received_at", T.TimestampType()), ("source_file", T.StringType()))
 
 DIM_CUSTOMER = _struct(("customer_id", T.LongType()), ("customer_type", T.StringType()),
                        ("gender", T.StringType()), ("customer_category", T.StringType()),
