@@ -31,6 +31,21 @@ def test_repair_matches_sql(spark, data_root, name):
     assert_same_rows(rows_of_spark(df), rows_of_sql(duck(folder), sql, df.columns))
 
 
+def test_corrected_branch_names_let_the_dimensions_load(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    df = jobs.dim_load_repair(spark, folder)
+    assert_same_rows(rows_of_spark(df), rows_of_sql(duck(folder), repairs.DIM_LOAD_REPAIR_SQL, df.columns))
+
+
+def test_branches_stay_apart_when_their_names_are_cut(spark):
+    wh = Warehouse.fresh(spark, "branches")
+    wh.overwrite("nds.branch", spark.createDataFrame([(1, "A", "X"), (2, "Ab", "X"), (3, "B  ", "Y"), (4, None, None)], schemas.BRANCH))
+    got = repairs.repair_dimension_load(wh, TODAY).where("dimension = 'branch'")
+    assert rows(got, "attempt", "rows_built", "violations", "written", "rows_stored") == [(1, 4, 1, False, 0), (2, 4, 0, True, 4)]
+    assert rows(wh.read("dds_dim.branch"), "*") == [(1, "A", "X"), (2, "A", "X"), (3, "B  ", "Y"), (4, None, None)]
+    assert wh.read("meta.load_errors").count() == 1
+
+
 def rows(df, *columns):
     return sorted(map(tuple, df.select(*columns).collect()), key=str)
 

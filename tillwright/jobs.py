@@ -377,6 +377,13 @@ def mart_delta_load(spark, folder):
     return repairs.load_delta(wh, TableFolder(spark, folder).invoice_feed)
 
 
+def dim_load_repair(spark, folder):
+    """Dimensions loaded with the feed's branches, before and after their names are corrected."""
+    wh = Warehouse.from_export(spark, folder, "dim-repair")
+    wh.append("nds.branch", normalize.new_branches(TableFolder(spark, folder).invoice_feed, wh.read("nds.branch")))
+    return repairs.repair_dimension_load(wh)
+
+
 def feed_file_ledger(spark, folder):
     """The feed's files merged into the invoices, each once; what each of them brought."""
     wh = Warehouse.from_export(spark, folder, "files")
