@@ -114,3 +114,17 @@ def test_backfill_goes_on_after_a_stop(spark):
     assert content(wh) == content(full)
     audit = wh.read("meta.meta_dds_loads").orderBy("start_date_nds").collect()
     assert [(r.start_date_nds.month, r.end_date_nds.month, r.status) for r in audit] == [(m, m, "ok") for m in range(1, 13)]
+
+
+def test_backfill_searches_whole_tables_once(spark, monkeypatch):
+    """An invoice that moved to another month is found, though no load but the first look reads all months."""
+    wh, full = with_new_invoices(spark), with_new_invoices(spark)
+    for w in (wh, full):
+        w.upsert("nds.invoice", spark.createDataFrame([_inv(2, D(2019, 11, 5))], schemas.INVOICE))
+    loads.fact_load(full, "1", today=TODAY)
+    searched, stored = [], type(wh).stored
+    monkeypatch.setattr(type(wh), "stored", lambda self, name: searched.append(name) or stored(self, name))
+    runs = loads.backfill_by_month(wh, TODAY, together=3)
+    assert [r.window_start.month for r in runs] == list(range(3, 13)) and {r.status for r in runs} == {"ok"}
+    assert sorted(searched) == sorted(["nds.invoice", *TABLES])
+    assert content(wh, "data_mart.sales") == content(full, "data_mart.sales")
