@@ -5,9 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.test_golden import ROWS, TODAY, _inv, _scenario_warehouse
+from tests.test_golden import ROWS, TODAY, _inv, _raw_line, _scenario_warehouse
 from tillwright import schemas
-from tillwright.plans import loads, publication
+from tillwright.plans import loads, normalize, publication
 
 D = dt.date
 TABLES = ("dds_fact.invoice", "data_mart.sales")
@@ -128,3 +128,22 @@ def test_backfill_searches_whole_tables_once(spark, monkeypatch):
     assert [r.window_start.month for r in runs] == list(range(3, 13)) and {r.status for r in runs} == {"ok"}
     assert sorted(searched) == sorted(["nds.invoice", *TABLES])
     assert content(wh, "data_mart.sales") == content(full, "data_mart.sales")
+
+
+@pytest.mark.parametrize("few_keys,many_files", [(publication.FEW_KEYS, publication.MANY_FILES), (0, 0)])
+def test_merge_keeps_other_rows_whether_or_not_they_are_shuffled(spark, monkeypatch, few_keys, many_files):
+    monkeypatch.setattr(publication, "FEW_KEYS", few_keys)
+    monkeypatch.setattr(publication, "MANY_FILES", many_files)
+    wh = _scenario_warehouse(spark, ROWS)
+    new = spark.createDataFrame([_inv(1, D(2019, 3, 9)), _inv(7, D(2019, 3, 12))], schemas.INVOICE)
+    ids = [r["invoice_id"] for r in new.collect()]
+    expected = wh.read("nds.invoice").where(~F.col("invoice_id").isin(ids)).union(new).collect()
+    wh.upsert("nds.invoice", new)
+    assert content(wh, "nds.invoice") == [sorted(map(str, expected))]
+
+
+def test_feed_lines_are_shuffled_once_to_meet_their_invoices(spark):
+    wh = _scenario_warehouse(spark, ROWS)
+    latest = normalize.latest_valid_lines(_raw_line(spark))
+    joined = latest.join(wh.read("nds.invoice").select("invoice_id").hint("merge"), "invoice_id", "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
