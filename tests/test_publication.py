@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.test_golden import ROWS, TODAY, _inv, _raw_line, _scenario_warehouse
 from tillwright import schemas
@@ -147,3 +148,36 @@ def test_feed_lines_are_shuffled_once_to_meet_their_invoices(spark):
     latest = normalize.latest_valid_lines(_raw_line(spark))
     joined = latest.join(wh.read("nds.invoice").select("invoice_id").hint("merge"), "invoice_id", "left")
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_first_load_writes_each_row_once(spark, monkeypatch):
+    """Months that a table does not hold yet are moved into it as they were staged."""
+    wh = _scenario_warehouse(spark, ROWS)
+    monkeypatch.setattr(publication, "replace_partitions", lambda *_: pytest.fail("rows are written again"))
+    run = loads.fact_load(wh, "1", today=TODAY)
+    assert run.status == "ok" and wh.read("dds_fact.invoice").count() == run.fact_rows == len(ROWS)
+
+
+@pytest.mark.parametrize("step", ["fact", "mart"])
+def test_failed_first_load_leaves_its_tables_empty(spark, step):
+    wh, whole = _scenario_warehouse(spark, ROWS), _scenario_warehouse(spark, ROWS)
+
+    def fail(name):
+        if name == step:
+            raise OSError("no space left on device")
+
+    assert loads.fact_load(wh, "1", today=TODAY, on_step=fail).status == "no space left on device"
+    assert content(wh) == [[], []]
+    for w in (wh, whole):
+        assert loads.fact_load(w, "1", today=TODAY).status == "ok"
+    assert content(wh) == content(whole)
+
+
+def test_stored_invoices_reach_fact_and_mart_without_a_shuffle(spark, monkeypatch):
+    """They lie in files by month, as the rows of fact and mart do."""
+    wh = _scenario_warehouse(spark, ROWS)
+    wh.own("nds.invoice")
+    dealt, by_range = [], DataFrame.repartitionByRange
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda self, *by: dealt.append(by) or by_range(self, *by))
+    assert loads.fact_load(wh, "1", today=TODAY).status == "ok"
+    assert dealt == []
