@@ -181,3 +181,14 @@ def test_stored_invoices_reach_fact_and_mart_without_a_shuffle(spark, monkeypatc
     monkeypatch.setattr(DataFrame, "repartitionByRange", lambda self, *by: dealt.append(by) or by_range(self, *by))
     assert loads.fact_load(wh, "1", today=TODAY).status == "ok"
     assert dealt == []
+
+
+def test_lines_to_load_are_compared_with_one_shuffle(spark, monkeypatch):
+    wh = _scenario_warehouse(spark, ROWS)
+    monkeypatch.setattr(normalize, "with_new_keys", lambda lines, *_: lines)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = normalize.classify_feed_for_load(_raw_line(spark), wh.read("nds.invoice"), None, None, None)
+        assert "ReusedExchange" in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
